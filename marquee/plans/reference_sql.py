@@ -1,0 +1,7 @@
+"""DuckDB reference SQL for the queries whose result SQL can state exactly."""
+
+from __future__ import annotations
+
+
+def all_reference_sql() -> dict[str, str]:
+    return {}
