@@ -18,9 +18,11 @@ fewer than three distinct x have positive weight or q < 3.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -183,6 +185,9 @@ def smooth(points: DataFrame, x: str, y: str, weight: str | None = None, span: f
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _smooth_frame(pdf, span, n_grid, band, level)
 
+    # Ship this module's solver by value, so executors need only NumPy and pandas.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     schema = BAND_SCHEMA if band else FIT_SCHEMA
     out = prepared.groupBy(F.lit(0).alias("_all")).applyInPandas(run, schema)
     # NaN from NumPy marks an undefined fit; expose it as null.
