@@ -71,15 +71,17 @@ def clean_movie_ratings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 _RATING_TEXT = r"^[0-9]+(\.[0-9]*)?\z|^\.[0-9]+\z"
 
 
-def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse a raw delivery of ``user_id::movie_id::rating::rated_ts`` lines.
+def tag_rating_lines(lines: DataFrame) -> DataFrame:
+    """Parse a raw delivery of ``user_id::movie_id::rating::rated_ts`` lines, tagging each.
 
-    Returns (accepted, rejected).  Lines are stripped and blank lines skipped.
+    Returns every non-blank line with its typed fields and a ``reason`` that is
+    null for an accepted line.  Lines are stripped and blank lines skipped.
     A line needs exactly four '::' fields, each trimmed: whole-number ids that
     fit a bigint, a plain decimal rating on the half-star scale ('4' and '4.0'
     alike), and a time in whole seconds from 0 to 9,999,999,999 (millisecond
     values fail).  Each accepted line gives one row, repeats included; every
-    other non-blank line is rejected with its line number and a reason.
+    other non-blank line is rejected with its reason.  Only row-wise
+    expressions are used, so the same plan parses a batch or a stream.
     """
     text = mf.strip(F.col("line"))
     parts = F.col("_parts")
@@ -107,7 +109,16 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.lit("rated_ts is not whole seconds in range"),
         )
     )
-    staged = staged.withColumn("reason", reason)
+    return staged.select("line_no", "line", *RATING_COLUMNS, reason.alias("reason"))
+
+
+def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse a raw rating delivery into (accepted, rejected); see :func:`tag_rating_lines`.
+
+    Each accepted line gives one row, repeats included; each rejected
+    non-blank line keeps its line number, text and reason.
+    """
+    staged = tag_rating_lines(lines)
     accepted = staged.where(F.col("reason").isNull()).select("line_no", *RATING_COLUMNS)
     rejected = staged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
     return accepted, rejected
