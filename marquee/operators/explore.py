@@ -30,10 +30,10 @@ def mean_by(df: DataFrame, key: str, value: str = "rating") -> DataFrame:
 def value_distribution(df: DataFrame, value: str = "rating") -> DataFrame:
     """Frequency and share of each value, most frequent first, then by value."""
     counts = count_by(df, value)
-    total = counts.agg(F.sum("n").alias("_total"))
+    # One scalar read back from the small count table, then a map-side division.
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return (
-        counts.crossJoin(F.broadcast(total))
-        .select(value, "n", (F.col("n") / F.col("_total")).alias("share"))
+        counts.select(value, "n", F.try_divide(F.col("n"), F.lit(total).cast("double")).alias("share"))
         .orderBy(F.desc("n"), F.asc(value))
     )
 
@@ -87,15 +87,17 @@ def attach_group_stats(df: DataFrame, key: str, value: str = "rating",
 def attach_global_stats(df: DataFrame, value: str = "rating", prefix: str = "all") -> DataFrame:
     """Put the whole table's count, mean and standard error on every row.
 
-    A one-row aggregate broadcast to every row; an unpartitioned window would
-    instead gather the whole table into a single task.
+    The one-row aggregate is read back as three scalars and added as
+    literals, a map-side projection; an unpartitioned window would instead
+    gather the whole table into a single task.
     """
-    stats = group_moments(df, None, value).select(
-        F.col("n").alias(f"{prefix}_n"),
-        F.col("mean").alias(f"{prefix}_mean"),
-        F.col("se").alias(f"{prefix}_se"),
+    stats = group_moments(df, None, value).first()
+    return df.select(
+        "*",
+        F.lit(stats["n"]).cast("bigint").alias(f"{prefix}_n"),
+        F.lit(stats["mean"]).cast("double").alias(f"{prefix}_mean"),
+        F.lit(stats["se"]).cast("double").alias(f"{prefix}_se"),
     )
-    return df.crossJoin(F.broadcast(stats))
 
 
 def mean_error_bars(df: DataFrame, keys: list[str], value: str = "rating",

@@ -114,13 +114,15 @@ def cutoff_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def cutoff_classifier_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole classifier job in one row: baseline, fixed cutoff, tuned cutoff, test accuracy."""
     run = ClassifierRun(spark, folder)
-    base = run.baseline().agg(F.avg(F.col("hit").cast("double")).alias("baseline_accuracy"))
+    baseline = run.baseline().agg(F.avg(F.col("hit").cast("double"))).first()[0]
     fixed = classify.threshold_accuracy(run.labeled, "height", "label", FIXED_CUTOFF, POSITIVE, NEGATIVE)
-    best = run.best()
-    test = run.holdout()
-    row = (
-        base.crossJoin(fixed.select(F.col("accuracy").alias("fixed_accuracy")))
-        .crossJoin(best.select(F.col("cutoff").alias("best_cutoff"), F.col("accuracy").alias("train_accuracy")))
-        .crossJoin(test.select(F.col("accuracy").alias("test_accuracy")))
+    best = run.best().first()
+    test = run.holdout().first()
+    # Each part is a one-row result; the job's row is assembled from their values.
+    row = spark.createDataFrame(
+        [(baseline, fixed.first()["accuracy"], best["cutoff"] if best else None,
+          best["accuracy"] if best else None, test["accuracy"] if test else None)],
+        "baseline_accuracy double, fixed_accuracy double, best_cutoff double, "
+        "train_accuracy double, test_accuracy double",
     )
     return run.ws.store(row, "cutoff_classifier_result")

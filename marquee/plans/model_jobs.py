@@ -265,10 +265,12 @@ def select_model(spark: SparkSession, folder: str, target: float = TARGET_RMSE)
 
 def select_from_leaderboard(board: DataFrame, target: float = TARGET_RMSE) -> DataFrame:
     """best_model, best_rmse, final_rmse and passes from a leaderboard table."""
-    test = board.where((F.col("eval_set") == "test") & F.col("rmse").isNotNull())
-    best = test.agg(F.min_by(F.struct("model", "rmse"), F.struct("rmse", "model")).alias("b"))
-    final = board.where(F.col("eval_set") == "validation").agg(F.max("rmse").alias("final_rmse"))
-    return best.crossJoin(final).select(
+    is_test = (F.col("eval_set") == "test") & F.col("rmse").isNotNull()
+    best = board.agg(
+        F.min_by(F.struct("model", "rmse"), F.when(is_test, F.struct("rmse", "model"))).alias("b"),
+        F.max(F.when(F.col("eval_set") == "validation", F.col("rmse"))).alias("final_rmse"),
+    )
+    return best.select(
         F.col("b.model").alias("best_model"),
         F.col("b.rmse").alias("best_rmse"),
         "final_rmse",
