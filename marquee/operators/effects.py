@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import DEFAULT_BROADCAST_ROWS, attach, cut_lineage
@@ -53,24 +53,39 @@ class EffectsModel:
     tables: list[DataFrame] = field(default_factory=list)
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 
-    def lookup(self, df: DataFrame, depth: int | None = None) -> DataFrame:
-        """``df`` with ``e<j>_<l>`` columns: the effect of key j under penalty l (null if unseen)."""
+    def with_predictions(self, df: DataFrame, depth: int | None = None,
+                         prefix: str = "_p") -> DataFrame:
+        """``df`` plus ``<prefix><i>``: the depth-``depth`` prediction under penalty i.
+
+        A prediction is mu plus the effect of each of the first ``depth`` keys
+        and is null when any of those levels is unseen.  Each key's effects
+        are folded into the running predictions right after its join, so the
+        rows stay one column per penalty wide however deep the model is, and
+        the plan stays within whole-stage code generation's field limit.
+        """
         d = len(self.keys) if depth is None else depth
-        out = df
+        n_lams = len(self.lams)
+        out = df.select(*df.columns, *[F.lit(self.mu).alias(f"{prefix}{i}") for i in range(n_lams)])
         for j in range(d):
             t = self.tables[j].select(
-                self.keys[j], *[F.col(f"b{i}").alias(f"e{j}_{i}") for i in range(len(self.lams))]
+                self.keys[j], *[F.col(f"b{i}").alias(f"_e{i}") for i in range(n_lams)]
+            )
+            joined = attach(out, t, on=self.keys[j], how="left",
+                            max_broadcast_rows=self.max_broadcast_rows, stored=True)
+            out = joined.select(
+                *df.columns,
+                *[(F.col(f"{prefix}{i}") + F.col(f"_e{i}")).alias(f"{prefix}{i}") for i in range(n_lams)],
             )
-            out = attach(out, t, on=self.keys[j], how="left",
-                         max_broadcast_rows=self.max_broadcast_rows, stored=True)
         return out
 
-    def prediction(self, depth: int, lam_index: int) -> Column:
-        """Column expression of the depth-``depth`` prediction under one penalty of the grid."""
-        total = F.lit(self.mu)
-        for j in range(depth):
-            total = total + F.col(f"e{j}_{lam_index}")
-        return total
+    def at(self, lam_index: int) -> "EffectsModel":
+        """The same fit restricted to one penalty of its grid."""
+        return EffectsModel(
+            mu=self.mu, n_train=self.n_train, keys=list(self.keys), lams=[self.lams[lam_index]],
+            tables=[t.select(k, "n", F.col(f"b{lam_index}").alias("b0"))
+                    for k, t in zip(self.keys, self.tables)],
+            max_broadcast_rows=self.max_broadcast_rows,
+        )
 
     def effect_rows(self, lam_index: int = 0) -> DataFrame:
         """All effects under one penalty as (key_name, level, effect, n) rows."""
@@ -96,36 +111,57 @@ def fit_effects(train: DataFrame, keys: list[str], lams: list[float], rating: st
     ``train`` should be a stored table: it is scanned once per key.  Rows
     with a null rating are ignored.
     """
-    rows = train.select(*keys, rating).where(F.col(rating).isNotNull() & ~F.isnan(rating))
-    stats = rows.agg(F.avg(rating).alias("mu"), F.count(F.lit(1)).alias("n")).first()
-    model = EffectsModel(mu=float(stats["mu"]) if stats["mu"] is not None else None,
-                         n_train=int(stats["n"]), keys=list(keys), lams=list(lams),
-                         max_broadcast_rows=max_broadcast_rows)
-    if model.mu is None:
+    model = start_fit(train, lams, rating, max_broadcast_rows)
+    return extend_fit(model, train, keys, rating)
+
+
+def _rated(train: DataFrame, cols: list[str], rating: str) -> DataFrame:
+    return train.select(*cols, rating).where(F.col(rating).isNotNull() & ~F.isnan(rating))
+
+
+def start_fit(train: DataFrame, lams: list[float], rating: str = "rating",
+              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> EffectsModel:
+    """A model with mu and no effects yet: one aggregation over the rated rows."""
+    stats = _rated(train, [], rating).agg(
+        F.avg(rating).alias("mu"), F.count(F.lit(1)).alias("n")).first()
+    if stats["mu"] is None:
         raise ValueError("no training rows with a rating")
-    for j, key in enumerate(keys):
-        cur = model.lookup(rows, depth=j)
+    return EffectsModel(mu=float(stats["mu"]), n_train=int(stats["n"]), keys=[], lams=list(lams),
+                        max_broadcast_rows=max_broadcast_rows)
+
+
+def extend_fit(model: EffectsModel, train: DataFrame, keys: list[str],
+               rating: str = "rating") -> EffectsModel:
+    """Fit ``model`` up to ``keys``, adding the effects of the keys it does not have yet.
+
+    ``keys`` must start with the model's keys; since effects are sequential,
+    the ones already fitted are final and only the new ones cost a pass each.
+    """
+    if list(keys[:len(model.keys)]) != model.keys:
+        raise ValueError(f"model keys {model.keys} are not a prefix of {keys}")
+    rows = _rated(train, list(keys), rating)
+    for key in keys[len(model.keys):]:
+        j = len(model.keys)
+        cur = model.with_predictions(rows, depth=j)
         aggs = [F.count(F.lit(1)).alias("n")]
-        for i, lam in enumerate(lams):
-            resid = F.col(rating) - model.prediction(j, i)
-            aggs.append(F.sum(resid).alias(f"_s{i}"))
+        for i in range(len(model.lams)):
+            aggs.append(F.sum(F.col(rating) - F.col(f"_p{i}")).alias(f"_s{i}"))
         table = cur.groupBy(key).agg(*aggs).select(
             key, "n",
             *[(F.col(f"_s{i}") / (F.col("n") + F.lit(float(lam)))).alias(f"b{i}")
-              for i, lam in enumerate(lams)],
+              for i, lam in enumerate(model.lams)],
         )
         model.tables.append(cut_lineage(table))
+        model.keys.append(key)
     return model
 
 
 def predict(model: EffectsModel, df: DataFrame, depth: int | None = None,
             lam_index: int = 0, name: str = "prediction") -> DataFrame:
     """``df`` plus the model's prediction under one penalty of its grid."""
-    d = len(model.keys) if depth is None else depth
-    looked = model.lookup(df, depth=d)
-    return looked.withColumn(name, model.prediction(d, lam_index)).drop(
-        *[f"e{j}_{i}" for j in range(d) for i in range(len(model.lams))]
-    )
+    one = model.at(lam_index)
+    looked = one.with_predictions(df, depth, prefix="_pred")
+    return looked.withColumnRenamed("_pred0", name)
 
 
 def rmse_score(scored: DataFrame, rating: str = "rating", prediction: str = "prediction") -> DataFrame:
@@ -145,14 +181,14 @@ def sweep_scores(model: EffectsModel, test: DataFrame, depth: int, rating: str =
     penalty; kept to one depth per aggregation so the generated code stays
     within whole-stage code generation's field limit.
     """
-    looked = model.lookup(test.select(*model.keys[:depth], rating), depth=depth)
-    scored0 = model.prediction(depth, 0)
+    looked = model.with_predictions(test.select(*model.keys[:depth], rating), depth=depth)
+    scored0 = F.col("_p0")
     aggs = [
         F.count(scored0).alias("n_scored"),
         F.count_if(scored0.isNull()).alias("n_unscored"),
     ]
     for i in range(len(model.lams)):
-        err = F.col(rating) - model.prediction(depth, i)
+        err = F.col(rating) - F.col(f"_p{i}")
         aggs.append(F.sqrt(F.avg(err * err)).alias(f"r{i}"))
     wide = looked.agg(*aggs)
     stack = ", ".join(f"{float(lam)!r}D, r{i}" for i, lam in enumerate(model.lams))

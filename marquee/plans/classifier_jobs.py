@@ -21,9 +21,15 @@ CUTOFFS = [float(c) for c in range(61, 71)]
 class ClassifierRun:
     """One run of the cutoff-classifier job over a data folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.ws = Workspace(spark, folder)
+    def __init__(self, ws: Workspace):
+        self.spark = ws.spark
+        self.ws = ws
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "ClassifierRun":
+        """The session's run for ``folder``, shared by the classifier jobs."""
+        ws = Workspace.open(spark, folder)
+        return ws.memo("classifier_run", lambda: cls(ws))
 
     @property
     def labeled(self) -> DataFrame:
@@ -63,12 +69,12 @@ class ClassifierRun:
 
 def load_height_survey(spark: SparkSession, folder: str) -> DataFrame:
     """Survey rows with a validated class label and a plausible height in inches."""
-    return Workspace(spark, folder).survey
+    return Workspace.open(spark, folder).survey
 
 
 def class_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean and sample standard deviation of height per class."""
-    return Workspace(spark, folder).survey.groupBy("label").agg(
+    return Workspace.open(spark, folder).survey.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("height").alias("mean_height"),
         F.stddev_samp("height").alias("sd_height"),
@@ -77,43 +83,43 @@ def class_moments(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted class labels with their level numbers."""
-    return classify.label_levels(Workspace(spark, folder).survey, "label")
+    return classify.label_levels(Workspace.open(spark, folder).survey, "label")
 
 
 def split_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded half-and-half split of the labeled heights, stratified by class."""
-    return ClassifierRun(spark, folder).split.select("subject_id", "label", "held_out")
+    return ClassifierRun.open(spark, folder).split.select("subject_id", "label", "held_out")
 
 
 def random_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """A uniform random guess per held-out subject and whether it is right."""
-    return ClassifierRun(spark, folder).baseline()
+    return ClassifierRun.open(spark, folder).baseline()
 
 
 def threshold_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy over the whole labeled table of calling everyone above 62 inches male."""
-    survey = Workspace(spark, folder).survey
+    survey = Workspace.open(spark, folder).survey
     return classify.threshold_accuracy(survey, "height", "label", FIXED_CUTOFF, POSITIVE, NEGATIVE)
 
 
 def cutoff_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Training accuracy for each cutoff from 61 to 70 inches."""
-    return ClassifierRun(spark, folder).sweep
+    return ClassifierRun.open(spark, folder).sweep
 
 
 def best_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """The cutoff with the highest training accuracy, the smallest on ties."""
-    return ClassifierRun(spark, folder).best()
+    return ClassifierRun.open(spark, folder).best()
 
 
 def cutoff_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Test-set accuracy at the cutoff tuned on train."""
-    return ClassifierRun(spark, folder).holdout()
+    return ClassifierRun.open(spark, folder).holdout()
 
 
 def cutoff_classifier_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole classifier job in one row: baseline, fixed cutoff, tuned cutoff, test accuracy."""
-    run = ClassifierRun(spark, folder)
+    run = ClassifierRun.open(spark, folder)
     baseline = run.baseline().agg(F.avg(F.col("hit").cast("double"))).first()[0]
     fixed = classify.threshold_accuracy(run.labeled, "height", "label", FIXED_CUTOFF, POSITIVE, NEGATIVE)
     best = run.best().first()

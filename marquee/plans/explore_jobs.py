@@ -22,61 +22,61 @@ from marquee.sources.ratings import RATING_COLUMNS
 
 def parse_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed catalog rows, one per accepted line; rejected lines are quarantined."""
-    return Workspace(spark, folder).parsed_movies.select("line_no", "movie_id", "title", "genres")
+    return Workspace.open(spark, folder).parsed_movies.select("line_no", "movie_id", "title", "genres")
 
 
 def current_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One current entry per movie with the release year split off the title."""
-    return Workspace(spark, folder).catalog
+    return Workspace.open(spark, folder).catalog
 
 
 def clean_movie_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rating events reduced to the latest rating per user and movie."""
-    return Workspace(spark, folder).clean_ratings.select(*RATING_COLUMNS)
+    return Workspace.open(spark, folder).clean_ratings.select(*RATING_COLUMNS)
 
 
 def parse_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of the raw rating delivery; malformed lines are quarantined."""
-    return Workspace(spark, folder).delivery.select("line_no", *RATING_COLUMNS)
+    return Workspace.open(spark, folder).delivery.select("line_no", *RATING_COLUMNS)
 
 
 def merge_rating_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned ratings with the parsed delivery upserted: latest event per pair."""
-    return Workspace(spark, folder).merged_ratings.select(*RATING_COLUMNS)
+    return Workspace.open(spark, folder).merged_ratings.select(*RATING_COLUMNS)
 
 
 def rating_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each data problem in the raw rating events."""
-    ws = Workspace(spark, folder)
+    ws = Workspace.open(spark, folder)
     return profile.rating_quality_report(ws.raw("movie_ratings"), ws.clean_ratings, ws.catalog)
 
 
 def featured_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned ratings joined to the catalog with release year, rating year and age."""
-    return Workspace(spark, folder).featured.select(*FEATURE_COLUMNS)
+    return Workspace.open(spark, folder).featured.select(*FEATURE_COLUMNS)
 
 
 def genre_long_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Featured ratings expanded to one row per single genre."""
-    return Workspace(spark, folder).genre_long.select(*GENRE_LONG_COLUMNS)
+    return Workspace.open(spark, folder).genre_long.select(*GENRE_LONG_COLUMNS)
 
 
 # ---- profiling -------------------------------------------------------------
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns of the featured ratings table."""
-    return profile.table_shape(Workspace(spark, folder).featured.select(*FEATURE_COLUMNS))
+    return profile.table_shape(Workspace.open(spark, folder).featured.select(*FEATURE_COLUMNS))
 
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Missing count, min, quartiles, mean and max of each raw rating column."""
-    raw = Workspace(spark, folder).raw("movie_ratings")
+    raw = Workspace.open(spark, folder).raw("movie_ratings")
     return profile.column_summary(raw, RATING_COLUMNS)
 
 
 def missing_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells of the raw rating events per column and in total."""
-    raw = Workspace(spark, folder).raw("movie_ratings").select(*RATING_COLUMNS)
+    raw = Workspace.open(spark, folder).raw("movie_ratings").select(*RATING_COLUMNS)
     return profile.missing_cells(raw)
 
 
@@ -85,12 +85,12 @@ _DISTINCT = {"n_users": "user_id", "n_movies": "movie_id", "n_titles": "title"}
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct users, movies and titles among featured ratings."""
-    return profile.distinct_counts(Workspace(spark, folder).featured, _DISTINCT, exact=True)
+    return profile.distinct_counts(Workspace.open(spark, folder).featured, _DISTINCT, exact=True)
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ estimates of distinct users, movies and titles."""
-    return profile.distinct_counts(Workspace(spark, folder).featured, _DISTINCT, exact=False)
+    return profile.distinct_counts(Workspace.open(spark, folder).featured, _DISTINCT, exact=False)
 
 
 def distinct_genres(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,24 +99,24 @@ def distinct_genres(spark: SparkSession, folder: str) -> DataFrame:
     The genre strings are reduced to their distinct values before the
     expansion, so the explode runs over combinations, not ratings.
     """
-    combos = Workspace(spark, folder).featured.select("genres").distinct()
+    combos = Workspace.open(spark, folder).featured.select("genres").distinct()
     singles = combos.select(F.explode(F.split("genres", r"\|")).alias("genre"))
     return singles.agg(F.count_distinct("genre").alias("n_genres"))
 
 
 def ratings_per_movie(spark: SparkSession, folder: str) -> DataFrame:
     """Featured ratings per movie."""
-    return explore.count_by(Workspace(spark, folder).featured, "movie_id")
+    return explore.count_by(Workspace.open(spark, folder).featured, "movie_id")
 
 
 def ratings_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Featured ratings per user."""
-    return explore.count_by(Workspace(spark, folder).featured, "user_id")
+    return explore.count_by(Workspace.open(spark, folder).featured, "user_id")
 
 
 def approx_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate deciles and quartiles of ratings per movie and per user."""
-    ws = Workspace(spark, folder)
+    ws = Workspace.open(spark, folder)
     probs = [0.1, 0.25, 0.5, 0.75, 0.9]
     parts = []
     for subject, key in (("movie", "movie_id"), ("user", "user_id")):
@@ -135,14 +135,14 @@ def approx_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def global_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Row count and mean rating of the featured ratings."""
-    return Workspace(spark, folder).featured.agg(
+    return Workspace.open(spark, folder).featured.agg(
         F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mu")
     )
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency and share of each rating value, most frequent first."""
-    return explore.value_distribution(Workspace(spark, folder).featured, "rating")
+    return explore.value_distribution(Workspace.open(spark, folder).featured, "rating")
 
 
 def _genre_counts(ws: Workspace) -> DataFrame:
@@ -155,17 +155,17 @@ def _genre_counts(ws: Workspace) -> DataFrame:
 
 def genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings per single genre (a rating counts once for each of its genres)."""
-    return _genre_counts(Workspace(spark, folder))
+    return _genre_counts(Workspace.open(spark, folder))
 
 
 def top_genres(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most-rated single genres, ties kept."""
-    return explore.top_with_ties(_genre_counts(Workspace(spark, folder)), 10)
+    return explore.top_with_ties(_genre_counts(Workspace.open(spark, folder)), 10)
 
 
 def genre_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each rating within each single genre, most frequent first."""
-    ws = Workspace(spark, folder)
+    ws = Workspace.open(spark, folder)
     combos = explore.count_by(ws.featured, "genres", "rating", name="_c")
     singles = combos.select(F.explode(F.split("genres", r"\|")).alias("genre"), "rating", "_c")
     return singles.groupBy("genre", "rating").agg(F.sum("_c").alias("n")).orderBy(F.desc("n"))
@@ -173,13 +173,13 @@ def genre_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_order_by_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Single genres ordered by mean rating, lowest first, with distinct positions."""
-    ws = Workspace(spark, folder)
+    ws = Workspace.open(spark, folder)
     return explore.order_by_mean(ws.genre_long, "genre").select("genre", "n", "mean_rating", "position")
 
 
 def top_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The three most-rated movies of each single genre, ties kept."""
-    ws = Workspace(spark, folder)
+    ws = Workspace.open(spark, folder)
     per_movie = explore.count_by(ws.featured, "movie_id", "genres", name="n")
     singles = per_movie.select(F.explode(F.split("genres", r"\|")).alias("genre"), "movie_id", "n")
     return explore.top_with_ties(singles, 3, partition=["genre"]).select("genre", "movie_id", "n", "rank")
@@ -187,53 +187,53 @@ def top_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most-rated movies with their titles, ties kept."""
-    counts = explore.count_by(Workspace(spark, folder).featured, "movie_id", "title")
+    counts = explore.count_by(Workspace.open(spark, folder).featured, "movie_id", "title")
     return explore.top_with_ties(counts, 10).select("movie_id", "title", "n", "rank")
 
 
 def genre_trend(spark: SparkSession, folder: str, rating_above: float = 4.0,
                 min_count: int = 1000) -> DataFrame:
     """Per (genre, rating year), ratings above 4 where there are more than 1000 of them."""
-    ws = Workspace(spark, folder)
+    ws = Workspace.open(spark, folder)
     return explore.count_above(ws.genre_long, "rating", rating_above, ["genre", "rating_year"], min_count)
 
 
 def rating_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each (rating, rating year), most frequent first."""
-    counts = explore.count_by(Workspace(spark, folder).featured, "rating", "rating_year")
+    counts = explore.count_by(Workspace.open(spark, folder).featured, "rating", "rating_year")
     return counts.orderBy(F.desc("n"))
 
 
 def top_rating_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent rating value of each rating year, ties kept."""
-    counts = explore.count_by(Workspace(spark, folder).featured, "rating", "rating_year")
+    counts = explore.count_by(Workspace.open(spark, folder).featured, "rating", "rating_year")
     return explore.most_frequent_per(counts, "rating_year").select("rating_year", "rating", "n")
 
 
 def mean_by_rating_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rating per calendar year of rating."""
-    return explore.mean_by(Workspace(spark, folder).featured, "rating_year")
+    return explore.mean_by(Workspace.open(spark, folder).featured, "rating_year")
 
 
 def mean_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rating per release year."""
-    return explore.mean_by(Workspace(spark, folder).featured, "release_year")
+    return explore.mean_by(Workspace.open(spark, folder).featured, "release_year")
 
 
 def mean_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rating per movie age, highest mean first."""
-    means = explore.mean_by(Workspace(spark, folder).featured, "age_years")
+    means = explore.mean_by(Workspace.open(spark, folder).featured, "age_years")
     return means.orderBy(F.desc("mean_rating"), F.asc("age_years"))
 
 
 def mean_error_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rating with two-standard-error bars per release year and per rating year."""
-    return explore.mean_error_bars(Workspace(spark, folder).featured, ["release_year", "rating_year"])
+    return explore.mean_error_bars(Workspace.open(spark, folder).featured, ["release_year", "rating_year"])
 
 
 def attach_group_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each featured rating with its release year's count, mean and standard error."""
-    ws = Workspace(spark, folder)
+    ws = Workspace.open(spark, folder)
     rows = ws.featured.select("user_id", "movie_id", "release_year", "rating")
     return explore.attach_group_stats(rows, "release_year").select(
         "user_id", "movie_id", "release_year", "rating", "group_n", "group_mean", "group_se"
@@ -242,7 +242,7 @@ def attach_group_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_global_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each single-genre rating row with the whole table's count, mean and standard error."""
-    rows = Workspace(spark, folder).genre_long.select("user_id", "movie_id", "genre", "rating")
+    rows = Workspace.open(spark, folder).genre_long.select("user_id", "movie_id", "genre", "rating")
     return explore.attach_global_stats(rows).select(
         "user_id", "movie_id", "genre", "rating", "all_n", "all_mean", "all_se"
     )
@@ -250,7 +250,7 @@ def attach_global_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The ten featured ratings with the smallest (user_id, movie_id)."""
-    ws = Workspace(spark, folder)
+    ws = Workspace.open(spark, folder)
     return explore.first_rows(ws.featured.select(*FEATURE_COLUMNS), ["user_id", "movie_id"], 10)
 
 
@@ -259,7 +259,7 @@ def genre_boxplot_stats(spark: SparkSession, folder: str,
     """Box-and-whisker statistics of ratings for each listed genre, ordered by mean."""
     from marquee.operators.distributions import boxplot_stats
 
-    ws = Workspace(spark, folder)
+    ws = Workspace.open(spark, folder)
     combos = explore.count_by(ws.featured, "genres", "rating", name="_c")
     counts = (
         combos.select(F.explode(F.split("genres", r"\|")).alias("genre"), "rating", "_c")

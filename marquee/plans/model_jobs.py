@@ -43,12 +43,25 @@ RESULT_SCHEMA = "model string, lam double, rmse double, n_scored bigint, n_unsco
 
 
 class ModelRun:
-    """The splits and fits of one model workflow run, each computed once and stored."""
+    """The splits and fits of one model workflow run, each computed once and stored.
 
-    def __init__(self, spark: SparkSession, folder: str, grid: list[float] | None = None):
-        self.ws = Workspace(spark, folder)
-        self.spark = spark
+    One run is kept per workspace and grid (``ModelRun.open``), so the jobs of
+    a session share its splits, its grid fits and its tuning curves.
+    """
+
+    def __init__(self, ws: Workspace, grid: list[float] | None = None):
+        self.ws = ws
+        self.spark = ws.spark
         self.grid = list(grid or effects.LAMBDA_GRID)
+        self._grid_models: dict[bool, effects.EffectsModel] = {}
+        self._curves: dict[tuple[bool, int], DataFrame] = {}
+        self._finals: dict[bool, tuple] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, grid: list[float] | None = None) -> "ModelRun":
+        ws = Workspace.open(spark, folder)
+        g = tuple(grid or effects.LAMBDA_GRID)
+        return ws.memo(("model_run", g), lambda: cls(ws, list(g)))
 
     # ---- splits ----------------------------------------------------------
     @cached_property
@@ -99,34 +112,54 @@ class ModelRun:
 
     # ---- fits and sweeps -------------------------------------------------
     def fit(self, exploded: bool, depth: int, lams: list[float]) -> effects.EffectsModel:
+        """Effects of the first ``depth`` keys on train for every penalty in ``lams``.
+
+        Fits over the run's grid are kept and extended key by key: a deeper
+        model reuses the shallower one's effect tables, which are final.
+        """
         keys = (SINGLE_GENRE_KEYS if exploded else COMBO_KEYS)[:depth]
-        return effects.fit_effects(self.train_genre if exploded else self.train, keys, lams)
+        data = self.train_genre if exploded else self.train
+        if list(lams) != self.grid:
+            return effects.fit_effects(data, keys, lams)
+        model = self._grid_models.get(exploded)
+        if model is None:
+            model = self._grid_models[exploded] = effects.start_fit(data, self.grid)
+        if len(model.keys) < depth:
+            effects.extend_fit(model, data, keys)
+        return model
 
     def curve(self, exploded: bool, depth: int, lams: list[float] | None = None) -> DataFrame:
         """(depth, lam, rmse, n_scored, n_unscored) on test for every penalty."""
-        model = self.fit(exploded, depth, lams or self.grid)
         test = self.test_genre if exploded else self.test
-        return effects.sweep_scores(model, test, depth)
+        if lams is not None and list(lams) != self.grid:
+            return effects.sweep_scores(self.fit(exploded, depth, lams), test, depth)
+        if (exploded, depth) not in self._curves:
+            c = effects.sweep_scores(self.fit(exploded, depth, self.grid), test, depth)
+            name = f"{'exploded_' if exploded else ''}test_curve_depth{depth}"
+            self._curves[(exploded, depth)] = self.ws.store(c, name)
+        return self._curves[(exploded, depth)]
 
     def plain(self, exploded: bool, depth: int, name: str) -> DataFrame:
-        c = self.curve(exploded, depth, [0.0])
+        """The unpenalized model: the grid curve's lam = 0 row when the grid has it."""
+        c = self.curve(exploded, depth, None if 0.0 in self.grid else [0.0])
+        c = c.where(F.col("lam") == 0.0)
         return c.select(F.lit(name).alias("model"), "lam", "rmse", "n_scored", "n_unscored")
 
     def tuned(self, exploded: bool, depth: int, name: str) -> DataFrame:
         best = effects.best_penalty(self.curve(exploded, depth))
         return best.select(F.lit(name).alias("model"), "lam", "rmse", "n_scored", "n_unscored")
 
-    def final(self, exploded: bool = False, curve: DataFrame | None = None
-              ) -> tuple[DataFrame, effects.EffectsModel, DataFrame]:
+    def final(self, exploded: bool = False) -> tuple[DataFrame, effects.EffectsModel, DataFrame]:
         """Tune the full model on the inner split, refit on all working rows, score validation.
 
-        ``curve`` is the depth-4 tuning curve when the caller already has it.
-        Returns (one-row score, refitted model, tuning curve).
+        Returns (one-row score, refitted model, tuning curve); computed once per run.
         """
-        if curve is None:
-            curve = self.curve(exploded, 4)
-        curve = self.ws.store(curve.select("lam", "rmse"),
-                              "exploded_tuning_curve" if exploded else "tuning_curve")
+        if exploded not in self._finals:
+            self._finals[exploded] = self._final(exploded)
+        return self._finals[exploded]
+
+    def _final(self, exploded: bool) -> tuple[DataFrame, effects.EffectsModel, DataFrame]:
+        curve = self.curve(exploded, 4).select("lam", "rmse")
         lam = effects.best_penalty(curve).first()["lam"]
         work = genre_long(self.working_featured) if exploded else self.working_featured
         valid = genre_long(self.validation_featured) if exploded else self.validation_featured
@@ -153,73 +186,73 @@ class ModelRun:
 
 def model_item(spark: SparkSession, folder: str) -> DataFrame:
     """Movie effect, scored on the seeded test set."""
-    return ModelRun(spark, folder).plain(False, 1, "item")
+    return ModelRun.open(spark, folder).plain(False, 1, "item")
 
 
 def model_item_user(spark: SparkSession, folder: str) -> DataFrame:
     """Movie and user effects, scored on the seeded test set."""
-    return ModelRun(spark, folder).plain(False, 2, "item_user")
+    return ModelRun.open(spark, folder).plain(False, 2, "item_user")
 
 
 def model_item_user_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Movie, user and genre-combination effects, scored on the seeded test set."""
-    return ModelRun(spark, folder).plain(False, 3, "item_user_genre")
+    return ModelRun.open(spark, folder).plain(False, 3, "item_user_genre")
 
 
 def model_full(spark: SparkSession, folder: str) -> DataFrame:
     """Movie, user, genre-combination and age effects, scored on the seeded test set."""
-    return ModelRun(spark, folder).plain(False, 4, "full")
+    return ModelRun.open(spark, folder).plain(False, 4, "full")
 
 
 def model_reg_item(spark: SparkSession, folder: str) -> DataFrame:
     """Shrunken movie effect with its penalty tuned on the test set."""
-    return ModelRun(spark, folder).tuned(False, 1, "reg_item")
+    return ModelRun.open(spark, folder).tuned(False, 1, "reg_item")
 
 
 def model_reg_item_user(spark: SparkSession, folder: str) -> DataFrame:
     """Shrunken movie and user effects with one tuned penalty."""
-    return ModelRun(spark, folder).tuned(False, 2, "reg_item_user")
+    return ModelRun.open(spark, folder).tuned(False, 2, "reg_item_user")
 
 
 def model_reg_item_user_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Shrunken movie, user and genre-combination effects with one tuned penalty."""
-    return ModelRun(spark, folder).tuned(False, 3, "reg_item_user_genre")
+    return ModelRun.open(spark, folder).tuned(False, 3, "reg_item_user_genre")
 
 
 def model_reg_full(spark: SparkSession, folder: str) -> DataFrame:
     """Shrunken movie, user, genre-combination and age effects with one tuned penalty."""
-    return ModelRun(spark, folder).tuned(False, 4, "reg_full")
+    return ModelRun.open(spark, folder).tuned(False, 4, "reg_full")
 
 
 def model_final(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job: split, features, tune, refit on all working rows, score validation once."""
-    score, _, _ = ModelRun(spark, folder).final(exploded=False)
+    score, _, _ = ModelRun.open(spark, folder).final(exploded=False)
     return score
 
 
 def exploded_model_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Movie, user and single-genre effects on genre-expanded rows."""
-    return ModelRun(spark, folder).plain(True, 3, "exploded_item_user_genre")
+    return ModelRun.open(spark, folder).plain(True, 3, "exploded_item_user_genre")
 
 
 def exploded_model_full(spark: SparkSession, folder: str) -> DataFrame:
     """Movie, user, single-genre and age effects on genre-expanded rows."""
-    return ModelRun(spark, folder).plain(True, 4, "exploded_full")
+    return ModelRun.open(spark, folder).plain(True, 4, "exploded_full")
 
 
 def exploded_model_reg_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Shrunken movie, user and single-genre effects on expanded rows, penalty tuned."""
-    return ModelRun(spark, folder).tuned(True, 3, "exploded_reg_item_user_genre")
+    return ModelRun.open(spark, folder).tuned(True, 3, "exploded_reg_item_user_genre")
 
 
 def exploded_model_reg_full(spark: SparkSession, folder: str) -> DataFrame:
     """Shrunken movie, user, single-genre and age effects on expanded rows, penalty tuned."""
-    return ModelRun(spark, folder).tuned(True, 4, "exploded_reg_full")
+    return ModelRun.open(spark, folder).tuned(True, 4, "exploded_reg_full")
 
 
 def exploded_model_final(spark: SparkSession, folder: str) -> DataFrame:
     """The expanded full model refitted on all working rows and scored on validation."""
-    score, _, _ = ModelRun(spark, folder).final(exploded=True)
+    score, _, _ = ModelRun.open(spark, folder).final(exploded=True)
     return score
 
 
@@ -229,25 +262,20 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     One depth-4 fit over the whole grid serves all eight test rows: the
     depth-d models are prefixes of it, and lam = 0 is in the grid.
     """
-    run = ModelRun(spark, folder)
-    model = run.fit(False, 4, run.grid)
-    curves = [effects.sweep_scores(model, run.test, d) for d in (1, 2, 3, 4)]
-    curve = curves[0]
-    for c in curves[1:]:
-        curve = curve.unionByName(c)
-    curve = run.ws.store(curve, "leaderboard_curves")
+    run = ModelRun.open(spark, folder)
+    curve = run.curve(False, 1)
+    for d in (2, 3, 4):
+        curve = curve.unionByName(run.curve(False, d))
+    names = F.create_map(*[x for d, n in PLAIN_NAMES.items() for x in (F.lit(d), F.lit(n))])
     plain = curve.where(F.col("lam") == 0.0).select(
-        F.element_at(F.create_map(*[x for d, n in PLAIN_NAMES.items() for x in (F.lit(d), F.lit(n))]),
-                     F.col("depth")).alias("model"),
+        F.element_at(names, F.col("depth")).alias("model"),
         "lam", "rmse", "n_scored", "n_unscored",
     )
     best = effects.best_penalty(curve, partition=["depth"]).select(
-        F.concat(F.lit("reg_"), F.element_at(
-            F.create_map(*[x for d, n in PLAIN_NAMES.items() for x in (F.lit(d), F.lit(n))]),
-            F.col("depth"))).alias("model"),
+        F.concat(F.lit("reg_"), F.element_at(names, F.col("depth"))).alias("model"),
         "lam", "rmse", "n_scored", "n_unscored",
     )
-    final, _, _ = run.final(exploded=False, curve=curve.where(F.col("depth") == 4))
+    final, _, _ = run.final(exploded=False)
     board = (
         plain.withColumn("eval_set", F.lit("test"))
         .unionByName(best.withColumn("eval_set", F.lit("test")))
@@ -284,16 +312,25 @@ def _effect_table(model: effects.EffectsModel) -> DataFrame:
     return model.effect_rows(0).select("key_name", "level", "effect", F.col("n").cast("bigint"))
 
 
+# Penalties fitted on all featured ratings: none, and the chosen one.
+WHOLE_TABLE_LAMS = [0.0, CHOSEN_LAMBDA]
+
+
+def _whole_table_fit(ws: Workspace) -> effects.EffectsModel:
+    """The four effects on all featured ratings, unpenalized and shrunk, in one fit."""
+    return ws.memo("whole_table_fit",
+                   lambda: effects.fit_effects(ws.featured, COMBO_KEYS, WHOLE_TABLE_LAMS))
+
+
 def fit_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Mean-residual effects of movie, user, genres and age on all featured ratings."""
-    ws = Workspace(spark, folder)
-    return _effect_table(effects.fit_effects(ws.featured, COMBO_KEYS, [0.0]))
+    return _effect_table(_whole_table_fit(Workspace.open(spark, folder)).at(0))
 
 
 def fit_effects_shrunk(spark: SparkSession, folder: str) -> DataFrame:
     """The same four effects shrunk toward zero with penalty 4.5."""
-    ws = Workspace(spark, folder)
-    return _effect_table(effects.fit_effects(ws.featured, COMBO_KEYS, [CHOSEN_LAMBDA]))
+    model = _whole_table_fit(Workspace.open(spark, folder))
+    return _effect_table(model.at(WHOLE_TABLE_LAMS.index(CHOSEN_LAMBDA)))
 
 
 LAST_TRAIN_YEAR = 2007
@@ -304,11 +341,18 @@ def _time_split(ws: Workspace) -> tuple[DataFrame, DataFrame]:
     return f.where(F.col("rating_year") <= LAST_TRAIN_YEAR), f.where(F.col("rating_year") > LAST_TRAIN_YEAR)
 
 
+def _time_split_fit(ws: Workspace) -> effects.EffectsModel:
+    """The four effects fitted on ratings up to the last training year, for the whole grid."""
+    return ws.memo("time_split_fit",
+                   lambda: effects.fit_effects(_time_split(ws)[0], COMBO_KEYS, effects.LAMBDA_GRID))
+
+
 def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for ratings from 2008 on, from shrunken effects fitted on earlier ones."""
-    ws = Workspace(spark, folder)
-    train, test = _time_split(ws)
-    model = effects.fit_effects(train, COMBO_KEYS, [CHOSEN_LAMBDA])
+    ws = Workspace.open(spark, folder)
+    _, test = _time_split(ws)
+    grid_model = _time_split_fit(ws)
+    model = grid_model.at(grid_model.lams.index(CHOSEN_LAMBDA))
     scored = effects.predict(model, test.select("user_id", "movie_id", "rating", *COMBO_KEYS[2:]))
     return scored.select("user_id", "movie_id", "rating", "prediction")
 
@@ -320,14 +364,19 @@ def rmse_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def lambda_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Time-based holdout RMSE for every penalty and every depth from 1 to 4."""
-    ws = Workspace(spark, folder)
-    train, test = _time_split(ws)
-    model = effects.fit_effects(train, COMBO_KEYS, effects.LAMBDA_GRID)
-    out = None
-    for d in (1, 2, 3, 4):
-        c = effects.sweep_scores(model, test, d)
-        out = c if out is None else out.unionByName(c)
-    return out.select(F.col("depth").cast("int"), "lam", "rmse", "n_scored")
+    ws = Workspace.open(spark, folder)
+
+    def sweep() -> DataFrame:
+        _, test = _time_split(ws)
+        model = _time_split_fit(ws)
+        out = None
+        for d in (1, 2, 3, 4):
+            c = effects.sweep_scores(model, test, d)
+            out = c if out is None else out.unionByName(c)
+        return ws.store(out.select(F.col("depth").cast("int"), "lam", "rmse", "n_scored"),
+                        "time_split_sweep")
+
+    return ws.memo("time_split_sweep", sweep)
 
 
 def best_lambda(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +387,7 @@ def best_lambda(spark: SparkSession, folder: str) -> DataFrame:
 
 def refit_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The four shrunken effects and mu refitted after the delivery is merged in."""
-    ws = Workspace(spark, folder)
+    ws = Workspace.open(spark, folder)
     featured = ws.store(build_features(ws.merged_ratings, ws.catalog), "merged_featured")
     model = effects.fit_effects(featured, COMBO_KEYS, [CHOSEN_LAMBDA])
     table = _effect_table(model)
@@ -351,19 +400,19 @@ def refit_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_by_quantile(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded 20% holdout of featured ratings stratified by rating quartile."""
-    ws = Workspace(spark, folder)
+    ws = Workspace.open(spark, folder)
     flagged = splits.stratified_holdout(ws.featured, "rating", PAIR, TEST_SHARE, TEST_SEED)
     return flagged.select("user_id", "movie_id", F.col("stratum").cast("int"), "held_out")
 
 
 def holdout_return_cold(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned ratings labeled 'validation' or 'working'; cold held-out rows go to work."""
-    return ModelRun(spark, folder).validation_split.select("user_id", "movie_id", "split")
+    return ModelRun.open(spark, folder).validation_split.select("user_id", "movie_id", "split")
 
 
 def cold_holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out rows returned to work, with which key was unseen."""
-    flagged = ModelRun(spark, folder).validation_split
+    flagged = ModelRun.open(spark, folder).validation_split
     return flagged.where(F.col("held_out") & (F.col("split") == "working")).select(
         "user_id", "movie_id",
         splits.cold_reason(PAIR, {"user_id": "user", "movie_id": "movie"}).alias("reason"),
@@ -372,4 +421,4 @@ def cold_holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_drop_cold(spark: SparkSession, folder: str) -> DataFrame:
     """Featured working rows labeled 'train' or 'test'; cold test rows are discarded."""
-    return ModelRun(spark, folder).inner_split.select("user_id", "movie_id", "split")
+    return ModelRun.open(spark, folder).inner_split.select("user_id", "movie_id", "split")

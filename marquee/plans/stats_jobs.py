@@ -9,7 +9,7 @@ from marquee.plans.workspace import Workspace
 
 
 def _log_levels(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    counts = explore.count_by(Workspace(spark, folder).featured, key)
+    counts = explore.count_by(Workspace.open(spark, folder).featured, key)
     return distributions.log_count_levels(counts)
 
 
@@ -35,7 +35,7 @@ def user_count_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def _trend(spark: SparkSession, folder: str, key: str, weighted: bool = False,
            band: bool = False) -> DataFrame:
-    means = explore.mean_by(Workspace(spark, folder).featured, key)
+    means = explore.mean_by(Workspace.open(spark, folder).featured, key)
     return smoothing.smooth(means, key, "mean_rating", weight="n" if weighted else None, band=band)
 
 

@@ -3,11 +3,20 @@
 Each derived table is computed once per workspace and stored as a snapshot
 under the output folder, which both cuts the lineage of later plans and
 leaves the table for other jobs to read.
+
+``Workspace.open`` hands every job of a session the same workspace for a
+folder as long as the raw files are unchanged, so the cleaned, featured and
+split tables are derived once and read by all later jobs.  The raw files are
+identified by path, length and modification time; a new or rewritten file
+gives a new workspace that derives its tables afresh.
 """
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +27,32 @@ from marquee.sources import ratings as ratings_src
 from marquee.sources import read_raw, survey
 from marquee.sources.sinks import write_table
 
+# The raw tables a workspace reads.
+RAW_TABLES = ["movie_ratings", "movie_lines", "rating_lines", "height_survey"]
+
+_OPEN: dict[tuple, "Workspace"] = {}
+_LOCK = threading.Lock()
+
+
+def input_fingerprint(spark: SparkSession, folder: str, names: list[str] = RAW_TABLES) -> tuple:
+    """(path, length, modification time) of every file of the named raw tables.
+
+    Listing is a metadata call on the file system; no data is read.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            found.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(sorted(found))
+
 
 class Workspace:
     """Raw tables of ``folder`` and the tables derived from them.
@@ -33,6 +68,24 @@ class Workspace:
         self.folder = folder
         self.out_dir = (out_dir or work_folder(spark, "tables")).rstrip("/")
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, out_dir: str | None = None) -> "Workspace":
+        """The session's workspace for ``folder``, shared while its raw files are unchanged."""
+        key = (spark.sparkContext.applicationId, id(spark), folder.rstrip("/"), out_dir,
+               input_fingerprint(spark, folder))
+        with _LOCK:
+            ws = _OPEN.get(key)
+            if ws is None:
+                ws = _OPEN[key] = cls(spark, folder, out_dir)
+            return ws
+
+    def memo(self, key: Any, build: Callable[[], Any]) -> Any:
+        """``build()`` computed once per workspace under ``key``."""
+        cache = self.__dict__.setdefault("_memo", {})
+        if key not in cache:
+            cache[key] = build()
+        return cache[key]
+
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 

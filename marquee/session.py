@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Tables at or below this many rows may be broadcast to every executor.
+# Tables at or below this many rows, and within the byte budget below, may be
+# broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Estimated in-memory size a broadcast table may reach: 64 MiB.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -65,6 +68,24 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+# Estimated bytes of one value, by Spark type name; Spark uses these sizes for
+# plan statistics.  Strings and binaries count 20 bytes, nested values 100.
+_TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "float": 4, "date": 4,
+               "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16,
+               "string": 20, "binary": 20}
+
+
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row: a size per column by its type, plus a row header."""
+    return 16 + sum(_TYPE_BYTES.get(f.dataType.typeName(), 100) for f in df.schema.fields)
+
+
+def broadcast_row_limit(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> int:
+    """How many rows of ``df`` fit both the row limit and the byte budget."""
+    return max(0, min(max_rows, max_bytes // row_width(df)))
+
+
 def attach(
     big: DataFrame,
     small: DataFrame,
@@ -72,17 +93,20 @@ def attach(
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     stored: bool = False,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``small`` onto ``big``, broadcasting ``small`` only when its size is checked.
 
     Unless ``stored`` says ``small`` is already a stored table or checkpoint,
     it is checkpointed first, so the row-count check and the join read the
-    same materialized rows instead of computing them twice.  Beyond the limit
-    the join is left to Spark's shuffle join, where adaptive execution splits
-    skewed keys.
+    same materialized rows instead of computing them twice.  The check counts
+    rows up to the smaller of the row limit and the byte budget divided by the
+    estimated row width, and stops there.  Beyond it the join is left to
+    Spark's shuffle join, where adaptive execution splits skewed keys.
     """
     if not stored:
         small = cut_lineage(small)
-    if row_count_at_most(small, max_broadcast_rows):
+    limit = broadcast_row_limit(small, max_broadcast_rows, max_broadcast_bytes)
+    if limit > 0 and row_count_at_most(small, limit):
         small = F.broadcast(small)
     return big.join(small, on=on, how=how)
