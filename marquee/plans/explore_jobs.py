@@ -8,7 +8,7 @@ workspace's output folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import KNOWN_GENRES
@@ -267,3 +267,40 @@ def genre_boxplot_stats(spark: SparkSession, folder: str,
         .groupBy("genre", "rating").agg(F.sum("_c").alias("n"))
     )
     return boxplot_stats(counts, "genre", "rating", "n")
+
+
+# ---- data quality and activity ---------------------------------------------
+
+# The raw tables whose rejected rows are kept in a quarantine.
+QUARANTINED_TABLES = ["movie_lines", "movie_ratings", "rating_lines", "height_survey"]
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per raw table and reason, one row per (table, reason).
+
+    Each stored quarantine is reduced to one row per reason by a partial
+    aggregation before the union, so a handful of rows per task is shuffled
+    however large the quarantines grow.
+    """
+    ws = Workspace.open(spark, folder)
+    parts = [
+        ws.rejected(name).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(name).alias("source_table"), "reason", "n")
+        for name in QUARANTINED_TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def user_activity_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Featured ratings per user and rating year, with the year's share of the user's ratings.
+
+    The ratings are first counted per (user, year) with a partial aggregation;
+    the per-user total is then a window over those few rows per user, so a
+    very active user costs one row per year, not one per rating.
+    """
+    counts = explore.count_by(Workspace.open(spark, folder).featured, "user_id", "rating_year")
+    total = F.sum("n").over(Window.partitionBy("user_id"))
+    return counts.select("user_id", "rating_year", "n", (F.col("n") / total).alias("share"))

@@ -436,3 +436,61 @@ FEATURED_PREFIX = _FEATURED
 MERGED_FEATURED_PREFIX = _with(
     _CATALOG_CTES, _CLEAN_CTES, _DELIVERY_CTES, _MERGED_CTES, _featured_from("merged", "featured")
 )
+
+# Why each non-blank delivery line is rejected, or null when it is accepted.
+_DELIVERY_REASON_CTES = """
+delivery_reasons AS (
+  SELECT line_no, line,
+         CASE WHEN nf <> 4 THEN 'not four ''::'' fields'
+              WHEN user_id IS NULL THEN 'user_id is not a whole number'
+              WHEN movie_id IS NULL THEN 'movie_id is not a whole number'
+              WHEN rating IS NULL THEN 'rating is not a plain decimal number'
+              WHEN NOT (rating * 2 = floor(rating * 2) AND rating >= 0.5 AND rating <= 5)
+                THEN 'rating off the half-star scale'
+              WHEN rated_ts IS NULL OR rated_ts < 0 OR rated_ts > 9999999999
+                THEN 'rated_ts is not whole seconds in range'
+         END AS reason
+  FROM dl_typed
+)"""
+
+QUARANTINE_SUMMARY = _with(_CATALOG_CTES, _DELIVERY_CTES, _DELIVERY_REASON_CTES) + f"""
+, rating_reasons AS (
+  SELECT CASE WHEN rated_ts IS NULL THEN 'null rated_ts'
+              WHEN rating IS NULL THEN 'null rating'
+              WHEN isnan(rating) THEN 'NaN rating'
+              WHEN NOT (rating * 2 = floor(rating * 2) AND rating >= 0.5 AND rating <= 5)
+                THEN 'rating off the half-star scale'
+         END AS reason
+  FROM movie_ratings
+),
+survey_reasons AS (
+  SELECT CASE WHEN label IS NULL THEN 'sex is not a known class'
+              WHEN NOT coalesce(height IS NOT NULL AND NOT isnan(height)
+                                AND height >= 48 AND height <= 90, false)
+                THEN 'height is not a plausible inch value'
+         END AS reason
+  FROM (SELECT CASE lower(trim(sex, {_WS}))
+                    WHEN 'male' THEN 'Male' WHEN 'm' THEN 'Male'
+                    WHEN 'female' THEN 'Female' WHEN 'f' THEN 'Female' END AS label,
+               height
+        FROM height_survey)
+)
+SELECT 'movie_lines' AS source_table, 'movie id is not a whole number' AS reason, count(*) AS n
+FROM cat_typed WHERE movie_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'movie_ratings', reason, count(*) FROM rating_reasons WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'rating_lines', reason, count(*) FROM delivery_reasons WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'height_survey', reason, count(*) FROM survey_reasons WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+USER_ACTIVITY_BY_YEAR = _FEATURED + """
+SELECT user_id, rating_year, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY user_id) AS share
+FROM featured GROUP BY user_id, rating_year
+"""
+
+STREAM_QUARANTINE_COUNTS = _with(_DELIVERY_CTES, _DELIVERY_REASON_CTES) + """
+SELECT reason, count(*) AS n FROM delivery_reasons WHERE reason IS NOT NULL GROUP BY reason
+"""

@@ -285,6 +285,33 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return run.ws.store(board, "leaderboard")
 
 
+def exploded_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The genre-expanded workflow's own leaderboard, kept apart from the per-rating one.
+
+    Plain and tuned models of depth 3 and 4 scored on the expanded test rows,
+    and the expanded final model on the expanded validation rows.  Every row
+    counts expanded rows (one per rating and single genre), so its RMSE and
+    counts are not comparable with the per-rating leaderboard's.
+    """
+    run = ModelRun.open(spark, folder)
+    rows = [
+        run.plain(True, 3, "exploded_item_user_genre"),
+        run.plain(True, 4, "exploded_full"),
+        run.tuned(True, 3, "exploded_reg_item_user_genre"),
+        run.tuned(True, 4, "exploded_reg_full"),
+    ]
+    board = rows[0]
+    for r in rows[1:]:
+        board = board.unionByName(r)
+    final, _, _ = run.final(exploded=True)
+    board = board.withColumn("eval_set", F.lit("test")).unionByName(
+        final.withColumn("eval_set", F.lit("validation")))
+    return run.ws.store(
+        board.select("model", "eval_set", "lam", "rmse", "n_scored", "n_unscored"),
+        "exploded_leaderboard",
+    )
+
+
 def select_model(spark: SparkSession, folder: str, target: float = TARGET_RMSE) -> DataFrame:
     """The best test-set model and whether the final validation RMSE beats the target."""
     board = model_leaderboard(spark, folder)

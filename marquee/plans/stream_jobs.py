@@ -46,6 +46,17 @@ def run_movie_counts(spark: SparkSession, source: str, files_per_batch: int | No
     return f"{base}/counts"
 
 
+def run_quarantine_counts(spark: SparkSession, source: str, files_per_batch: int | None = None) -> str:
+    """Bring the per-reason counts of quarantined lines up to date; return their table."""
+    log_dir = run_rating_ingest(spark, source, files_per_batch)
+    base = _job_folder(spark, "quarantine_counts", source)
+    query = ingest.start_quarantine_counts(
+        spark, log_dir, f"{base}/counts", f"{base}/checkpoint", files_per_batch
+    )
+    query.awaitTermination()
+    return f"{base}/counts"
+
+
 def stream_rating_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct typed events of the delivery, ingested as a restartable stream."""
     return ingest.distinct_events(spark, run_rating_ingest(spark, _delivery(folder)))
@@ -54,3 +65,8 @@ def stream_rating_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_movie_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of distinct delivered events and latest rating time per movie."""
     return read_table(spark, run_movie_counts(spark, _delivery(folder)))
+
+
+def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of rejected delivery lines per reason, read from the ingest's line log."""
+    return read_table(spark, run_quarantine_counts(spark, _delivery(folder)))

@@ -96,11 +96,21 @@ class Workspace:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.folder, name)
 
+    def _quarantine(self, rejected: DataFrame, source: str) -> None:
+        self.__dict__.setdefault("_rejected", {})[source] = self.store(rejected, f"quarantine/{source}")
+
+    def rejected(self, source: str) -> DataFrame:
+        """The stored quarantine of one raw table: its rejected rows with a ``reason``."""
+        parents = {"movie_lines": "parsed_movies", "movie_ratings": "clean_ratings",
+                   "rating_lines": "delivery", "height_survey": "survey"}
+        getattr(self, parents[source])
+        return self.__dict__["_rejected"][source]
+
     # ---- catalog ---------------------------------------------------------
     @cached_property
     def parsed_movies(self) -> DataFrame:
         movies, rejected = catalog_src.parse_movie_lines(self.raw("movie_lines"))
-        self.store(rejected, "quarantine/movie_lines")
+        self._quarantine(rejected, "movie_lines")
         return self.store(movies, "parsed_movie_lines")
 
     @cached_property
@@ -111,13 +121,13 @@ class Workspace:
     @cached_property
     def clean_ratings(self) -> DataFrame:
         clean, rejected = ratings_src.clean_movie_ratings(self.raw("movie_ratings"))
-        self.store(rejected, "quarantine/movie_ratings")
+        self._quarantine(rejected, "movie_ratings")
         return self.store(clean, "clean_movie_ratings")
 
     @cached_property
     def delivery(self) -> DataFrame:
         accepted, rejected = ratings_src.parse_rating_lines(self.raw("rating_lines"))
-        self.store(rejected, "quarantine/rating_lines")
+        self._quarantine(rejected, "rating_lines")
         return self.store(accepted, "parsed_rating_lines")
 
     @cached_property
@@ -140,5 +150,5 @@ class Workspace:
     @cached_property
     def survey(self) -> DataFrame:
         kept, rejected = survey.load_height_survey(self.raw("height_survey"))
-        self.store(rejected, "quarantine/height_survey")
+        self._quarantine(rejected, "height_survey")
         return self.store(kept, "height_survey")

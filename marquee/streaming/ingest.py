@@ -178,3 +178,41 @@ def start_movie_counts(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def quarantine_counts(rejected: DataFrame) -> DataFrame:
+    """Per reason: the number of rejected lines."""
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+def start_quarantine_counts(
+    spark: SparkSession,
+    log_dir: str,
+    counts_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the running count of quarantined delivery lines per reason over the line log.
+
+    The log holds every line exactly once, so the count needs no
+    de-duplication state: the streaming aggregation keeps one running count
+    per reason.  Each micro-batch writes the whole (small) table as a new
+    snapshot at ``counts_dir``; a restart resumes from the checkpoint.
+    """
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    rejected = reader.parquet(log_dir).where(F.col("status") == REJECTED).select("reason")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, counts_dir)
+
+    writer = (
+        quarantine_counts(rejected)
+        .writeStream.outputMode("complete")
+        .foreachBatch(store)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -50,3 +50,38 @@ def test_sweep_point_equals_separate_fit(spark, small):
     a = {r["lam"]: r["rmse"] for r in effects.sweep_scores(grid, test, 4).collect()}
     b = effects.rmse_score(effects.predict(alone, test)).first()["rmse"]
     assert abs(a[3.0] - b) < 1e-12
+
+
+EXPLODED = ["exploded_item_user_genre", "exploded_full"]
+
+
+def test_exploded_leaderboard_laws(spark, small):
+    rows = {r["model"]: r for r in model_jobs.exploded_model_leaderboard(spark, small).collect()}
+    tuned = {"exploded_reg_item_user_genre": "exploded_item_user_genre", "exploded_reg_full": "exploded_full"}
+    assert set(rows) == set(EXPLODED) | set(tuned) | {"exploded_final"}
+    for m in EXPLODED:
+        assert rows[m]["lam"] == 0.0 and rows[m]["eval_set"] == "test" and rows[m]["n_unscored"] == 0
+    for reg, plain in tuned.items():
+        assert rows[reg]["rmse"] <= rows[plain]["rmse"] + 1e-12
+    final = rows["exploded_final"]
+    assert final["eval_set"] == "validation" and final["lam"] == rows["exploded_reg_full"]["lam"]
+    # The one-model jobs read the same fits and give the same rows.
+    alone = model_jobs.exploded_model_reg_full(spark, small).first()
+    assert (alone["lam"], alone["rmse"]) == (rows["exploded_reg_full"]["lam"], rows["exploded_reg_full"]["rmse"])
+
+
+def test_extended_fit_equals_fresh_fit(spark, small):
+    from marquee.plans.model_jobs import COMBO_KEYS, ModelRun
+
+    run = ModelRun.open(spark, small)
+    grown = run.fit(False, 2, run.grid)
+    grown = run.fit(False, 4, run.grid)
+    fresh = effects.fit_effects(run.train, COMBO_KEYS, run.grid)
+    assert grown.keys == COMBO_KEYS and abs(grown.mu - fresh.mu) < 1e-12
+    for key, a, b in zip(COMBO_KEYS, grown.tables, fresh.tables):
+        diff = a.join(b.select(key, *[b[f"b{i}"].alias(f"f{i}") for i in range(len(run.grid))]), key, "full")
+        worst = diff.selectExpr(
+            f"max(greatest({', '.join(f'abs(b{i} - f{i})' for i in range(len(run.grid)))})) AS d",
+            f"count_if(b0 IS NULL OR f0 IS NULL) AS missing",
+        ).first()
+        assert worst["missing"] == 0 and worst["d"] < 1e-9, key

@@ -76,3 +76,27 @@ def test_class_split_exact(spark, small):
     out = classifier_jobs.split_by_class(spark, small)
     for n, k in _sizes(out, "label").values():
         assert k == math.ceil(n * 0.5)
+
+
+def test_workspace_is_shared_until_the_raw_files_change(spark, small, scratch):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from marquee.plans.workspace import RAW_TABLES
+
+    folder = os.path.join(scratch, "workspace-reuse")
+    os.makedirs(folder)
+    for name in RAW_TABLES:
+        table = pq.read_table(os.path.join(small, f"{name}.parquet"))
+        pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+    first = Workspace.open(spark, folder)
+    assert Workspace.open(spark, folder) is first
+    n_before = first.clean_ratings.count()
+    # Rewrite the rating events with their first half only: a new workspace derives new tables.
+    path = os.path.join(folder, "movie_ratings.parquet")
+    table = pq.read_table(path)
+    pq.write_table(table.slice(0, table.num_rows // 2), path)
+    second = Workspace.open(spark, folder)
+    assert second is not first
+    assert second.clean_ratings.count() < n_before
