@@ -89,16 +89,19 @@ def quantiles_whole(df: DataFrame, column: str, probs: list[float]) -> tuple[int
 
 
 def quantiles_from_counts(counts: DataFrame, value: str, weight: str, probs: list[float],
-                          keys: list[str] | None = None) -> DataFrame:
+                          keys: list[str] | None = None, total: str | None = None) -> DataFrame:
     """Linearly interpolated quantiles from a (keys, value, weight) frequency table.
 
     Position (n - 1) p in the sorted expansion, n the total weight; one output
-    column ``q<i>`` per probability.  Suited to values with few distinct
-    levels; the frequency table is what one task holds per key.
+    column ``q<i>`` per probability, and the total weight as ``total`` when
+    that name is given.  Suited to values with few distinct levels; the
+    frequency table is what one task holds per key.
     """
     arr = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]), F.col(weight))
-    agg = counts.groupBy(*(keys or [])).agg(arr.alias("_q"))
-    return agg.select(*(keys or []), *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    extra = [F.sum(F.col(weight)).alias(total)] if total else []
+    agg = counts.groupBy(*(keys or [])).agg(arr.alias("_q"), *extra)
+    return agg.select(*(keys or []), *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))],
+                      *([total] if total else []))
 
 
 def interpolate(sorted_values: list[float], p: float) -> float:

@@ -2,10 +2,12 @@
 
 Every row gets a 64-bit hash of (seed, row key).  Within a stratum of n_s
 rows, the ceil(n_s * p) rows with the smallest (hash, key) are held out.  The
-cut is found without sorting the table: a count per (stratum, top 20 bits of
+cut is found without sorting the table: a count per (stratum, top b bits of
 the hash) locates the bucket that holds the cut, and only the rows of that one
-bucket per stratum (about n_s / 2^20 of them) are ranked to find the exact
-threshold.  The final flag is a map-side comparison against one threshold
+bucket per stratum (about n_s / 2^b of them) are ranked to find the exact
+threshold.  b grows with the table, from 8 to 20 bits (about 256 rows per
+bucket, at most a million buckets); the rows chosen do not depend on it,
+since (bucket, hash) orders rows as the unsigned hash does.  The final flag is a map-side comparison against one threshold
 per stratum, so the fact rows are never shuffled by the split itself.
 """
 
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from marquee.operators.quantiles import quantiles_from_counts
 from marquee.session import attach
 
-_BUCKET_BITS = 20
+_MIN_BUCKET_BITS, _MAX_BUCKET_BITS = 8, 20
+_ROWS_PER_BUCKET = 256
 QUANTILE_BREAKS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
@@ -28,8 +31,17 @@ def row_hash(seed: int, keys: list[str], salt: str = "split") -> Column:
     return F.xxhash64(F.lit(salt), F.lit(int(seed)), *[F.col(k) for k in keys])
 
 
-def quantile_strata(df: DataFrame, outcome: str, probs: list[float] | None = None) -> tuple[list[float], Column]:
-    """Break points and a stratum expression for a numeric outcome.
+def bucket_bits(n_rows: int | None) -> int:
+    """Hash-bucket bits for a table of ``n_rows``: about 256 rows per bucket, 2^8 to 2^20 buckets."""
+    if not n_rows:
+        return _MAX_BUCKET_BITS
+    want = math.ceil(math.log2(max(n_rows / _ROWS_PER_BUCKET, 1.0)))
+    return int(min(_MAX_BUCKET_BITS, max(_MIN_BUCKET_BITS, want)))
+
+
+def quantile_strata(df: DataFrame, outcome: str, probs: list[float] | None = None
+                    ) -> tuple[list[float], Column, int]:
+    """Break points, a stratum expression and the number of rows with an outcome.
 
     Breaks are the distinct values among the given quantiles (linear
     interpolation).  Strata are the right-closed intervals between
@@ -38,27 +50,31 @@ def quantile_strata(df: DataFrame, outcome: str, probs: list[float] | None = Non
     (value, count) table, which for a rating scale has a handful of rows.
     """
     counts = df.groupBy(outcome).agg(F.count(F.lit(1)).alias("_w")).where(F.col(outcome).isNotNull())
-    row = quantiles_from_counts(counts, outcome, "_w", probs or QUANTILE_BREAKS).first()
-    breaks = sorted({float(row[f"q{i}"]) for i in range(len(probs or QUANTILE_BREAKS))})
+    row = quantiles_from_counts(counts, outcome, "_w", probs or QUANTILE_BREAKS, total="_n").first()
+    n_rows = int(row["_n"] or 0)
+    breaks = sorted({float(row[f"q{i}"]) for i in range(len(probs or QUANTILE_BREAKS))
+                     if row[f"q{i}"] is not None})
     x = F.col(outcome)
     if len(breaks) <= 1:
-        return breaks, F.lit(1)
+        return breaks, F.lit(1), n_rows
     expr = F.when(x <= F.lit(breaks[1]), F.lit(1))
     for i in range(2, len(breaks)):
         expr = expr.when(x <= F.lit(breaks[i]), F.lit(i))
-    return breaks, expr.otherwise(F.lit(len(breaks) - 1))
+    return breaks, expr.otherwise(F.lit(len(breaks) - 1)), n_rows
 
 
 def held_out_flags(df: DataFrame, stratum: Column, keys: list[str], p: float, seed: int,
-                   salt: str = "split") -> DataFrame:
+                   salt: str = "split", n_rows: int | None = None) -> DataFrame:
     """``df`` with ``stratum`` and ``held_out``: exactly ceil(n_s * p) rows per stratum held out.
 
     ``keys`` must identify a row.  Ties in the hash are broken by the keys,
-    so the selection is a strict total order and repeatable.
+    so the selection is a strict total order and repeatable.  ``n_rows``, when
+    the caller knows it, sizes the hash buckets; without it the finest
+    bucketing is used.
     """
     h = row_hash(seed, keys, salt)
     staged = df.withColumn("stratum", stratum).withColumn("_h", h).withColumn(
-        "_bucket", F.shiftrightunsigned(F.col("_h"), 64 - _BUCKET_BITS)
+        "_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bucket_bits(n_rows))
     )
     per_bucket = staged.groupBy("stratum", "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy("stratum").orderBy("_bucket")
@@ -111,17 +127,19 @@ def held_out_flags(df: DataFrame, stratum: Column, keys: list[str], p: float, se
 
 def stratified_holdout(df: DataFrame, outcome: str, keys: list[str], p: float, seed: int) -> DataFrame:
     """Seeded holdout stratified by the outcome's quartiles; adds ``stratum`` and ``held_out``."""
-    _, stratum = quantile_strata(df, outcome)
-    return held_out_flags(df, stratum, keys, p, seed)
+    _, stratum, n_rows = quantile_strata(df, outcome)
+    return held_out_flags(df, stratum, keys, p, seed, n_rows=n_rows)
 
 
 def class_holdout(df: DataFrame, label: str, keys: list[str], p: float, seed: int) -> DataFrame:
     """Seeded holdout with one stratum per class; adds ``held_out``."""
-    levels = sorted(r[0] for r in df.select(label).distinct().collect())
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
+    levels = sorted(r[0] for r in counts)
     stratum = F.lit(0)
     for i, lv in enumerate(levels):
         stratum = F.when(F.col(label) == F.lit(lv), F.lit(i + 1)).otherwise(stratum)
-    return held_out_flags(df, stratum, keys, p, seed).drop("stratum")
+    n_rows = sum(int(r["n"]) for r in counts)
+    return held_out_flags(df, stratum, keys, p, seed, n_rows=n_rows).drop("stratum")
 
 
 def _seen(flagged: DataFrame, key: str) -> DataFrame:

@@ -32,6 +32,18 @@ def test_quantile_split_exact_sizes_and_repeatable(spark, small):
     assert pick(a) != pick(c)
 
 
+def test_bucket_resolution_does_not_change_the_rows(spark, small):
+    featured = Workspace(spark, small).featured
+    _, stratum, n_rows = splits.quantile_strata(featured, "rating")
+    assert n_rows == featured.where("rating IS NOT NULL").count()
+    pick = lambda df: {(r[0], r[1]) for r in df.where("held_out").select("user_id", "movie_id").collect()}
+    keys = ["user_id", "movie_id"]
+    coarse = splits.held_out_flags(featured, stratum, keys, 0.2, 110, n_rows=1)
+    fine = splits.held_out_flags(featured, stratum, keys, 0.2, 110)
+    assert splits.bucket_bits(1) == 8 and splits.bucket_bits(None) == 20
+    assert pick(coarse) == pick(fine)
+
+
 def test_split_sizes_on_made_up_strata(spark):
     # Made-up classes of 5 and 1 rows: 3 and 1 held out at p = 0.5.
     df = spark.createDataFrame(
