@@ -30,7 +30,8 @@ from marquee.sources.sinks import write_table
 # The raw tables a workspace reads.
 RAW_TABLES = ["movie_ratings", "movie_lines", "rating_lines", "height_survey"]
 
-_OPEN: dict[tuple, "Workspace"] = {}
+# Per (application, session, folder, output folder): the raw files' fingerprint and the workspace.
+_OPEN: dict[tuple, tuple[tuple, "Workspace"]] = {}
 _LOCK = threading.Lock()
 
 
@@ -71,13 +72,14 @@ class Workspace:
     @classmethod
     def open(cls, spark: SparkSession, folder: str, out_dir: str | None = None) -> "Workspace":
         """The session's workspace for ``folder``, shared while its raw files are unchanged."""
-        key = (spark.sparkContext.applicationId, id(spark), folder.rstrip("/"), out_dir,
-               input_fingerprint(spark, folder))
+        place = (spark.sparkContext.applicationId, id(spark), folder.rstrip("/"), out_dir)
+        fingerprint = input_fingerprint(spark, folder)
         with _LOCK:
-            ws = _OPEN.get(key)
-            if ws is None:
-                ws = _OPEN[key] = cls(spark, folder, out_dir)
-            return ws
+            known = _OPEN.get(place)
+            if known is None or known[0] != fingerprint:
+                # New or changed raw files: the earlier workspace of this folder is dropped.
+                known = _OPEN[place] = (fingerprint, cls(spark, folder, out_dir))
+            return known[1]
 
     def memo(self, key: Any, build: Callable[[], Any]) -> Any:
         """``build()`` computed once per workspace under ``key``."""
