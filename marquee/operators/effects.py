@@ -26,7 +26,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import DEFAULT_BROADCAST_ROWS, attach, cut_lineage
+from marquee.session import (
+    DEFAULT_BROADCAST_ROWS,
+    broadcast_row_limit,
+    cut_lineage,
+    row_count_at_most,
+)
 
 # The penalty grid: 0 to 15 in steps of 0.5, 31 values.
 LAMBDA_GRID = [i * 0.5 for i in range(31)]
@@ -43,7 +48,9 @@ class EffectsModel:
     """A fitted model: mu, the ordered keys, the penalty grid and one table per key.
 
     Table j has columns ``<key_j>``, ``n`` and ``b0 .. b<L-1>``, the effect of
-    each level under each penalty of ``lams``.
+    each level under each penalty of ``lams``.  ``broadcastable[j]`` records
+    the size check made once when table j was stored: whether it is small
+    enough to be broadcast to every task that looks it up.
     """
 
     mu: float
@@ -52,6 +59,14 @@ class EffectsModel:
     lams: list[float]
     tables: list[DataFrame] = field(default_factory=list)
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    broadcastable: list[bool] = field(default_factory=list)
+
+    def add_table(self, key: str, table: DataFrame) -> None:
+        """Append the stored effect table of ``key`` and check its size once."""
+        limit = broadcast_row_limit(table, self.max_broadcast_rows)
+        self.tables.append(table)
+        self.keys.append(key)
+        self.broadcastable.append(limit > 0 and row_count_at_most(table, limit))
 
     def with_predictions(self, df: DataFrame, depth: int | None = None,
                          prefix: str = "_p") -> DataFrame:
@@ -70,8 +85,8 @@ class EffectsModel:
             t = self.tables[j].select(
                 self.keys[j], *[F.col(f"b{i}").alias(f"_e{i}") for i in range(n_lams)]
             )
-            joined = attach(out, t, on=self.keys[j], how="left",
-                            max_broadcast_rows=self.max_broadcast_rows, stored=True)
+            # Past the size check, a shuffle join where adaptive execution splits skewed keys.
+            joined = out.join(F.broadcast(t) if self.broadcastable[j] else t, on=self.keys[j], how="left")
             out = joined.select(
                 *df.columns,
                 *[(F.col(f"{prefix}{i}") + F.col(f"_e{i}")).alias(f"{prefix}{i}") for i in range(n_lams)],
@@ -85,6 +100,7 @@ class EffectsModel:
             tables=[t.select(k, "n", F.col(f"b{lam_index}").alias("b0"))
                     for k, t in zip(self.keys, self.tables)],
             max_broadcast_rows=self.max_broadcast_rows,
+            broadcastable=list(self.broadcastable),
         )
 
     def effect_rows(self, lam_index: int = 0) -> DataFrame:
@@ -151,8 +167,7 @@ def extend_fit(model: EffectsModel, train: DataFrame, keys: list[str],
             *[(F.col(f"_s{i}") / (F.col("n") + F.lit(float(lam)))).alias(f"b{i}")
               for i, lam in enumerate(model.lams)],
         )
-        model.tables.append(cut_lineage(table))
-        model.keys.append(key)
+        model.add_table(key, cut_lineage(table))
     return model
 
 

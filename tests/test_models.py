@@ -85,3 +85,20 @@ def test_extended_fit_equals_fresh_fit(spark, small):
             f"count_if(b0 IS NULL OR f0 IS NULL) AS missing",
         ).first()
         assert worst["missing"] == 0 and worst["d"] < 1e-9, key
+
+
+def test_shuffle_joins_give_the_broadcast_results(spark, small):
+    from marquee.plans.model_jobs import COMBO_KEYS, _time_split
+    from marquee.plans.workspace import Workspace
+
+    train, test = _time_split(Workspace.open(spark, small))
+    lams = [0.0, 2.5]
+    wide = effects.fit_effects(train, COMBO_KEYS, lams)
+    # A zero row limit fails every size check, so each lookup is a shuffle join.
+    narrow = effects.fit_effects(train, COMBO_KEYS, lams, max_broadcast_rows=0)
+    assert all(wide.broadcastable) and not any(narrow.broadcastable)
+    a = {(r["lam"]): (r["rmse"], r["n_scored"]) for r in effects.sweep_scores(wide, test, 4).collect()}
+    b = {(r["lam"]): (r["rmse"], r["n_scored"]) for r in effects.sweep_scores(narrow, test, 4).collect()}
+    assert a.keys() == b.keys()
+    for lam in a:
+        assert a[lam][1] == b[lam][1] and abs(a[lam][0] - b[lam][0]) < 1e-9
