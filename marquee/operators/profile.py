@@ -118,22 +118,31 @@ QUALITY_CHECKS = [
 def rating_quality_report(raw: DataFrame, clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Counts of each data problem in the raw rating events, one row per check.
 
-    The raw checks come from one aggregate; repeats and superseded pairs from
-    two distinct counts; the catalog checks join the clean ratings to the
-    catalog's (movie_id, release_year).
+    The raw checks come from one aggregation: the raw rows are grouped into
+    distinct rows with their multiplicity (a partial aggregation, so repeats
+    collapse map-side), and every count is a weighted sum over those.
+    Superseded pairs are the valid rows less the rows of ``clean``, which
+    holds one row per valid pair.  The catalog checks join the clean ratings
+    to the catalog's (movie_id, release_year).
     """
     r = F.col("rating")
-    valid = invalid_reason(r, F.col("rated_ts")).isNull()
-    base = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(r.isNull()).alias("null_rating"),
-        F.count_if(r.isNotNull() & F.isnan(r)).alias("nan_rating"),
-        F.count_if(r.isNotNull() & ~F.isnan(r) & ~mf.on_half_star_scale(r)).alias("off_scale_rating"),
-        F.count_if(F.col("rated_ts").isNull()).alias("null_rated_ts"),
-        F.count_if(valid).alias("_valid"),
+    per_row = raw.groupBy("user_id", "movie_id", "rating", "rated_ts").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+
+    def weighted(cond):
+        return F.sum(F.when(cond, F.col("_c")).otherwise(F.lit(0)))
+
+    base = per_row.agg(
+        F.sum("_c").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        weighted(r.isNull()).alias("null_rating"),
+        weighted(r.isNotNull() & F.isnan(r)).alias("nan_rating"),
+        weighted(r.isNotNull() & ~F.isnan(r) & ~mf.on_half_star_scale(r)).alias("off_scale_rating"),
+        weighted(F.col("rated_ts").isNull()).alias("null_rated_ts"),
+        weighted(invalid_reason(r, F.col("rated_ts")).isNull()).alias("_valid"),
     ).first()
-    distinct_rows = raw.select("user_id", "movie_id", "rating", "rated_ts").distinct().count()
-    valid_pairs = raw.where(valid).select("user_id", "movie_id").distinct().count()
+    valid_pairs = clean.count()
     cat = catalog.select("movie_id", "release_year", F.lit(True).alias("_listed"))
     joined = attach(clean, cat, on="movie_id", how="left", stored=True)
     rel = joined.agg(
@@ -147,7 +156,7 @@ def rating_quality_report(raw: DataFrame, clean: DataFrame, catalog: DataFrame)
         "nan_rating": base["nan_rating"],
         "off_scale_rating": base["off_scale_rating"],
         "null_rated_ts": base["null_rated_ts"],
-        "repeated_rows": base["rows"] - distinct_rows,
+        "repeated_rows": base["rows"] - base["distinct_rows"],
         "superseded_pairs": base["_valid"] - valid_pairs,
         "unknown_movie": rel["unknown_movie"],
         "no_release_year": rel["no_release_year"],
