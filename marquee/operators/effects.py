@@ -14,9 +14,12 @@ The grid is carried as columns: each effect table has one effect column per
 lam, so every key costs one partial hash aggregation for the whole grid
 instead of one per lam.  Effect tables are checkpointed, which cuts the plan
 (each effect depends on all earlier ones) and makes the fitted tables survive
-executor loss.  They are broadcast only when their checked row count allows;
-user effects grow with the data and otherwise go through a shuffle join,
-where adaptive execution splits a hot user's rows across tasks.
+executor loss.  Each table's size is checked once, when it is stored, against
+a row limit and a byte budget; only tables within both are broadcast.  User
+effects grow with the data and otherwise go through a shuffle join, where
+adaptive execution splits a hot user's rows across tasks.  Lookups fold each
+key's effects into one running prediction per penalty, so the rows stay one
+column per penalty wide at any depth.
 """
 
 from __future__ import annotations
