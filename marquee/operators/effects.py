@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import (
@@ -134,15 +134,23 @@ def fit_effects(train: DataFrame, keys: list[str], lams: list[float], rating: st
     return extend_fit(model, train, keys, rating)
 
 
-def _rated(train: DataFrame, cols: list[str], rating: str) -> DataFrame:
-    return train.select(*cols, rating).where(F.col(rating).isNotNull() & ~F.isnan(rating))
+def _rated(train: DataFrame, cols: list[str], rating: str, weight: Column | None = None) -> DataFrame:
+    w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
+    return train.select(*cols, rating, w.alias("_w")).where(F.col(rating).isNotNull() & ~F.isnan(rating))
 
 
 def start_fit(train: DataFrame, lams: list[float], rating: str = "rating",
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> EffectsModel:
-    """A model with mu and no effects yet: one aggregation over the rated rows."""
-    stats = _rated(train, [], rating).agg(
-        F.avg(rating).alias("mu"), F.count(F.lit(1)).alias("n")).first()
+              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+              weight: Column | None = None) -> EffectsModel:
+    """A model with mu and no effects yet: one aggregation over the rated rows.
+
+    ``weight``, a whole-number column, makes each row count that many times,
+    as if it were repeated; by default every row counts once.
+    """
+    stats = _rated(train, [], rating, weight).agg(
+        (F.sum(F.col(rating) * F.col("_w")) / F.sum("_w")).alias("mu"),
+        F.sum("_w").alias("n"),
+    ).first()
     if stats["mu"] is None:
         raise ValueError("no training rows with a rating")
     return EffectsModel(mu=float(stats["mu"]), n_train=int(stats["n"]), keys=[], lams=list(lams),
@@ -150,21 +158,22 @@ def start_fit(train: DataFrame, lams: list[float], rating: str = "rating",
 
 
 def extend_fit(model: EffectsModel, train: DataFrame, keys: list[str],
-               rating: str = "rating") -> EffectsModel:
+               rating: str = "rating", weight: Column | None = None) -> EffectsModel:
     """Fit ``model`` up to ``keys``, adding the effects of the keys it does not have yet.
 
     ``keys`` must start with the model's keys; since effects are sequential,
     the ones already fitted are final and only the new ones cost a pass each.
+    ``weight`` makes each row count that many times, as in :func:`start_fit`.
     """
     if list(keys[:len(model.keys)]) != model.keys:
         raise ValueError(f"model keys {model.keys} are not a prefix of {keys}")
-    rows = _rated(train, list(keys), rating)
+    rows = _rated(train, list(keys), rating, weight)
     for key in keys[len(model.keys):]:
         j = len(model.keys)
         cur = model.with_predictions(rows, depth=j)
-        aggs = [F.count(F.lit(1)).alias("n")]
+        aggs = [F.sum("_w").alias("n")]
         for i in range(len(model.lams)):
-            aggs.append(F.sum(F.col(rating) - F.col(f"_p{i}")).alias(f"_s{i}"))
+            aggs.append(F.sum((F.col(rating) - F.col(f"_p{i}")) * F.col("_w")).alias(f"_s{i}"))
         table = cur.groupBy(key).agg(*aggs).select(
             key, "n",
             *[(F.col(f"_s{i}") / (F.col("n") + F.lit(float(lam)))).alias(f"b{i}")

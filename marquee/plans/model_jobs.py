@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import effects, splits
@@ -41,6 +41,35 @@ EXPLODED_NAMES = {3: "exploded_item_user_genre", 4: "exploded_full"}
 EXPLODED_REG_NAMES = {3: "exploded_reg_item_user_genre", 4: "exploded_reg_full"}
 RESULT_SCHEMA = "model string, lam double, rmse double, n_scored bigint, n_unscored bigint"
 
+def genre_count() -> Column:
+    """How many rows a rating becomes when expanded to one row per single genre."""
+    return F.size(F.split(F.col("genres"), r"\|"))
+
+
+def extend_expanded(model: effects.EffectsModel, per_rating: DataFrame, expanded: DataFrame,
+                    keys: list[str]) -> effects.EffectsModel:
+    """Fit ``model`` up to ``keys`` on genre-expanded rows without expanding before the genre key.
+
+    The keys ahead of ``genre`` (movie, user) are the same on every expanded
+    row of a rating, and so are their predictions, so their sums over the
+    expanded rows equal sums over the rating rows weighted by the genre
+    count.  Those effects are fitted on ``per_rating``, a fraction of the
+    rows; ``genre`` and the keys after it need ``expanded``.
+    """
+    lead = keys[:keys.index("genre")] if "genre" in keys else list(keys)
+    if len(model.keys) < len(lead):
+        effects.extend_fit(model, per_rating, lead, weight=genre_count())
+    if len(model.keys) < len(keys):
+        effects.extend_fit(model, expanded, keys)
+    return model
+
+
+def fit_expanded(per_rating: DataFrame, expanded: DataFrame, keys: list[str],
+                 lams: list[float]) -> effects.EffectsModel:
+    """Effects of ``keys`` on the genre-expanded rows of ``per_rating``; see :func:`extend_expanded`."""
+    model = effects.start_fit(per_rating, lams, weight=genre_count())
+    return extend_expanded(model, per_rating, expanded, keys)
+
 
 class ModelRun:
     """The splits and fits of one model workflow run, each computed once and stored.
@@ -118,14 +147,19 @@ class ModelRun:
         model reuses the shallower one's effect tables, which are final.
         """
         keys = (SINGLE_GENRE_KEYS if exploded else COMBO_KEYS)[:depth]
-        data = self.train_genre if exploded else self.train
         if list(lams) != self.grid:
-            return effects.fit_effects(data, keys, lams)
+            if exploded:
+                return fit_expanded(self.train, self.train_genre, keys, lams)
+            return effects.fit_effects(self.train, keys, lams)
         model = self._grid_models.get(exploded)
         if model is None:
-            model = self._grid_models[exploded] = effects.start_fit(data, self.grid)
+            weight = genre_count() if exploded else None
+            model = self._grid_models[exploded] = effects.start_fit(self.train, self.grid, weight=weight)
         if len(model.keys) < depth:
-            effects.extend_fit(model, data, keys)
+            if exploded:
+                extend_expanded(model, self.train, self.train_genre, keys)
+            else:
+                effects.extend_fit(model, self.train, keys)
         return model
 
     def curve(self, exploded: bool, depth: int, lams: list[float] | None = None) -> DataFrame:
@@ -165,7 +199,9 @@ class ModelRun:
         valid = genre_long(self.validation_featured) if exploded else self.validation_featured
         if exploded:
             work = self.ws.store(work, "working_genre_long")
-        model = effects.fit_effects(work, SINGLE_GENRE_KEYS if exploded else COMBO_KEYS, [float(lam)])
+            model = fit_expanded(self.working_featured, work, SINGLE_GENRE_KEYS, [float(lam)])
+        else:
+            model = effects.fit_effects(work, COMBO_KEYS, [float(lam)])
         prefix = "exploded_final_effects" if exploded else "final_effects"
         self.ws.store(model.effect_rows(0), prefix)
         self.ws.store(

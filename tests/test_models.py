@@ -102,3 +102,20 @@ def test_shuffle_joins_give_the_broadcast_results(spark, small):
     assert a.keys() == b.keys()
     for lam in a:
         assert a[lam][1] == b[lam][1] and abs(a[lam][0] - b[lam][0]) < 1e-9
+
+
+def test_weighted_expanded_fit_equals_fit_on_expanded_rows(spark, small):
+    from marquee.plans.model_jobs import SINGLE_GENRE_KEYS, ModelRun, fit_expanded
+
+    run = ModelRun.open(spark, small)
+    lams = [0.0, 4.5]
+    direct = effects.fit_effects(run.train_genre, SINGLE_GENRE_KEYS, lams)
+    weighted = fit_expanded(run.train, run.train_genre, SINGLE_GENRE_KEYS, lams)
+    assert weighted.n_train == direct.n_train and abs(weighted.mu - direct.mu) < 1e-12
+    for key, a, b in zip(SINGLE_GENRE_KEYS, weighted.tables, direct.tables):
+        diff = a.join(b.select(key, b["n"].alias("fn"), b["b0"].alias("f0"), b["b1"].alias("f1")), key, "full")
+        worst = diff.selectExpr(
+            "max(greatest(abs(b0 - f0), abs(b1 - f1))) AS d",
+            "count_if(b0 IS NULL OR f0 IS NULL OR n <> fn) AS off",
+        ).first()
+        assert worst["off"] == 0 and worst["d"] < 1e-9, key
