@@ -135,8 +135,8 @@ def fit_effects(train: DataFrame, keys: list[str], lams: list[float], rating: st
 
 
 def _rated(train: DataFrame, cols: list[str], rating: str, weight: Column | None = None) -> DataFrame:
-    w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    return train.select(*cols, rating, w.alias("_w")).where(F.col(rating).isNotNull() & ~F.isnan(rating))
+    extra = [] if weight is None else [weight.cast("bigint").alias("_w")]
+    return train.select(*cols, rating, *extra).where(F.col(rating).isNotNull() & ~F.isnan(rating))
 
 
 def start_fit(train: DataFrame, lams: list[float], rating: str = "rating",
@@ -147,10 +147,12 @@ def start_fit(train: DataFrame, lams: list[float], rating: str = "rating",
     ``weight``, a whole-number column, makes each row count that many times,
     as if it were repeated; by default every row counts once.
     """
-    stats = _rated(train, [], rating, weight).agg(
-        (F.sum(F.col(rating) * F.col("_w")) / F.sum("_w")).alias("mu"),
-        F.sum("_w").alias("n"),
-    ).first()
+    rows = _rated(train, [], rating, weight)
+    if weight is None:
+        stats = rows.agg(F.avg(rating).alias("mu"), F.count(F.lit(1)).alias("n")).first()
+    else:
+        stats = rows.agg((F.sum(F.col(rating) * F.col("_w")) / F.sum("_w")).alias("mu"),
+                         F.sum("_w").alias("n")).first()
     if stats["mu"] is None:
         raise ValueError("no training rows with a rating")
     return EffectsModel(mu=float(stats["mu"]), n_train=int(stats["n"]), keys=[], lams=list(lams),
@@ -171,9 +173,13 @@ def extend_fit(model: EffectsModel, train: DataFrame, keys: list[str],
     for key in keys[len(model.keys):]:
         j = len(model.keys)
         cur = model.with_predictions(rows, depth=j)
-        aggs = [F.sum("_w").alias("n")]
-        for i in range(len(model.lams)):
-            aggs.append(F.sum((F.col(rating) - F.col(f"_p{i}")) * F.col("_w")).alias(f"_s{i}"))
+        if weight is None:
+            aggs = [F.count(F.lit(1)).alias("n")]
+            aggs += [F.sum(F.col(rating) - F.col(f"_p{i}")).alias(f"_s{i}") for i in range(len(model.lams))]
+        else:
+            aggs = [F.sum("_w").alias("n")]
+            aggs += [F.sum((F.col(rating) - F.col(f"_p{i}")) * F.col("_w")).alias(f"_s{i}")
+                     for i in range(len(model.lams))]
         table = cur.groupBy(key).agg(*aggs).select(
             key, "n",
             *[(F.col(f"_s{i}") / (F.col("n") + F.lit(float(lam)))).alias(f"b{i}")
