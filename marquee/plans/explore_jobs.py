@@ -280,14 +280,17 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
     Each stored quarantine is reduced to one row per reason by a partial
     aggregation before the union, so a handful of rows per task is shuffled
-    however large the quarantines grow.
+    however large the quarantines grow.  Raw tables absent from the folder
+    are left out.
     """
     ws = Workspace.open(spark, folder)
     parts = [
         ws.rejected(name).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit(name).alias("source_table"), "reason", "n")
-        for name in QUARANTINED_TABLES
+        for name in QUARANTINED_TABLES if ws.has_raw(name)
     ]
+    if not parts:
+        return spark.createDataFrame([], "source_table string, reason string, n bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -98,6 +98,10 @@ class Workspace:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.folder, name)
 
+    def has_raw(self, name: str) -> bool:
+        """Whether the folder holds the raw table ``name``."""
+        return bool(input_fingerprint(self.spark, self.folder, [name]))
+
     def _quarantine(self, rejected: DataFrame, source: str) -> None:
         self.__dict__.setdefault("_rejected", {})[source] = self.store(rejected, f"quarantine/{source}")
 

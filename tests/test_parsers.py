@@ -112,3 +112,19 @@ def test_height_survey(spark):
     assert got == {1: ("Male", 70.0), 2: ("Male", 65.0), 3: ("Female", 62.0), 4: ("Female", 48.0),
                    10: ("Female", 90.0)}
     assert sorted(r["subject_id"] for r in rejected.collect()) == [5, 6, 7, 8, 9, 11]
+
+
+def test_quarantine_summary_leaves_out_absent_tables(spark, small, scratch):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from marquee.plans import explore_jobs
+
+    folder = os.path.join(scratch, "catalog-only")
+    os.makedirs(folder)
+    pq.write_table(pq.read_table(os.path.join(small, "movie_lines.parquet")),
+                   os.path.join(folder, "movie_lines.parquet"))
+    out = explore_jobs.quarantine_summary(spark, folder)
+    assert out.columns == ["source_table", "reason", "n"]
+    assert {r["source_table"] for r in out.collect()} <= {"movie_lines"}
