@@ -13,7 +13,9 @@ union, and a component is whatever links connect.
    family.  A pair at 75% is missed by all bands with a probability of 2e-6.
 4. Within a family the similarity of a pair is first estimated jointly from the
    registers that are equal, larger and smaller and from the set sizes, by
-   maximum likelihood.  Pairs that may reach the limit are confirmed on their
+   maximum likelihood.  Only sketches are sent for this, and it splits the
+   family into closer ones.
+5. Within a closer family, pairs that may reach the limit are confirmed on their
    full sets.  Only links that join two parts of a family leave the task.
 """
 
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected
@@ -37,6 +39,8 @@ BAND_REGISTERS = 4
 STEP = 0.11
 # Shingles of a family's documents that one task compares with as many others.
 BLOCK_SHINGLES = 2_000_000
+# The same for sketches, by the number of documents.
+BLOCK_DOCUMENTS = 4096
 # An estimate has a standard error of about 0.04; pairs estimated below this are not similar.
 LEAST_ESTIMATE = 0.58
 
@@ -121,14 +125,12 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common)
 
 
-def _confirmed_links(group: pa.Table) -> pa.Table:
-    """Links within one group that join documents which other links of the group do not join yet."""
-    group = group.combine_chunks()
-    ids, blocks = group["doc_id"].to_numpy(), group["block"].to_numpy()
-    sets = []
-    for _, _, data, offsets in text_slices(group["text"]):
-        sets += shingle_sets(data, offsets)
-    n = np.array([len(s) for s in sets], dtype=np.int64)
+def _joining_links(group: pa.Table, sets: list[np.ndarray] | None) -> pa.Table:
+    """Links within one group that join documents which other links of the group do not join yet.
+
+    With ``sets`` a link is confirmed on them, without it the estimate alone decides.
+    """
+    ids, blocks, n = (group[c].to_numpy() for c in ("doc_id", "block", "n_shingles"))
     registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
     part, links = np.arange(len(ids)), []
     two_blocks = blocks.min() != blocks.max()
@@ -137,6 +139,8 @@ def _confirmed_links(group: pa.Table) -> pa.Table:
         if two_blocks:
             open_ &= blocks[:i] != blocks[i]
         others = np.flatnonzero(open_)
+        # An estimate worth a look needs more than half of the registers to be equal.
+        others = others[2 * (registers[others] == registers[i]).sum(1) >= REGISTERS]
         if not len(others):
             continue
         theirs = registers[others]
@@ -146,12 +150,22 @@ def _confirmed_links(group: pa.Table) -> pa.Table:
             if guess[k] < LEAST_ESTIMATE:
                 break
             j = others[k]
-            if part[j] != part[i] and similar(sets[i], sets[j]):
+            if part[j] != part[i] and (sets is None or similar(sets[i], sets[j])):
                 part[part == part[j]] = part[i]
                 links.append((ids[i], ids[j]))
     return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
 
+def _likely_links(group: pa.Table) -> pa.Table:
+    return _joining_links(group.combine_chunks(), None)
+
+
+def _confirmed_links(group: pa.Table) -> pa.Table:
+    group = group.combine_chunks()
+    sets = [s for _, _, data, offsets in text_slices(group["text"]) for s in shingle_sets(data, offsets)]
+    return _joining_links(group, sets)
+
+
 def _families(classes: DataFrame) -> DataFrame:
     """(doc_id, family) for documents that share a band with another one."""
     band = F.explode(F.transform(
@@ -163,6 +177,16 @@ def _families(classes: DataFrame) -> DataFrame:
     return connected(members).withColumnsRenamed({"node": "doc_id", "component": "family"})
 
 
+def _placed(families: DataFrame, classes: DataFrame, weight: Column, block_weight: int) -> DataFrame:
+    """The families' documents, once for each pair of blocks in which they are compared."""
+    members = families.join(classes.select("doc_id", "n_shingles", "registers"), "doc_id")
+    blocks = members.groupBy("family").agg(F.ceil(F.sum(weight) / block_weight).alias("blocks"))
+    return members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "doc_id", "n_shingles", "registers", "family", "block",
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
@@ -184,15 +208,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.min(F.struct("doc_id", "registers")).alias("one")).select(*equal, "one.*"), "text_classes")
     families = stored(_families(classes), "families")
 
-    sizes = families.join(classes.select("doc_id", "n_shingles", "registers"), "doc_id")
-    blocks = sizes.groupBy("family").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    placed = sizes.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).select(
-        "doc_id", "registers", "family", "block",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    placed = placed.select("doc_id", "registers", "family", "block",
-                           F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    links = texts.join(placed.hint("shuffle_hash"), "doc_id").groupBy("family", "low", "high").applyInArrow(
-        _confirmed_links, "a long, b long")
+    group = ["family", "low", "high"]
+    likely = _placed(families, classes, F.lit(1), BLOCK_DOCUMENTS).groupBy(*group).applyInArrow(_likely_links, "a long, b long")
+    closer = stored(connected(likely).withColumnsRenamed({"node": "doc_id", "component": "family"}), "close_families")
+
+    placed = _placed(closer, classes, F.col("n_shingles"), block_shingles)
+    links = texts.join(placed.hint("shuffle_hash"), "doc_id").groupBy(*group).applyInArrow(_confirmed_links, "a long, b long")
     found = connected(links).withColumnRenamed("node", "first_id")
 
     first = classes.select(*equal, F.col("doc_id").alias("first_id")).join(found, "first_id", "left").select(
