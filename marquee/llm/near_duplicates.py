@@ -6,17 +6,19 @@ union, and a component is whatever links connect.
 
 1. Every document gets a sketch: for each of 128 hash functions the smallest
    exponential value over its set, stored as its whole logarithm to base
-   ``exp(STEP)`` in one byte.  Sketches of two sets merge into that of their
+   ``exp(STEP)`` in two bytes.  Sketches of two sets merge into that of their
    union with an element-wise maximum.
 2. Documents with equal sets form one class, and only its smallest doc_id goes on.
 3. Documents that agree on the four registers of any of 32 bands meet in a
-   family.  A pair at 75% is missed by all bands with a probability of 2e-6.
-4. Within a family the similarity of a pair is first estimated jointly from the
+   bucket.  A pair at 75% is missed by all bands with a probability of 5e-6.
+   Unrelated sets agree on a register with a probability of STEP / 4, so
+   buckets don't fill up with chance meetings as the corpus grows.
+4. Within a bucket the similarity of a pair is estimated jointly from the
    registers that are equal, larger and smaller and from the set sizes, by
-   maximum likelihood.  Only sketches are sent for this, and it splits the
-   family into closer ones.
-5. Within a closer family, pairs that may reach the limit are confirmed on their
-   full sets.  Only links that join two parts of a family leave the task.
+   maximum likelihood.  Only sketches are sent for this.  Likely links connect
+   documents to families.
+5. Within a family, pairs that may reach the limit are confirmed on their full
+   sets.  Only links that join two parts of a family leave the task.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 REGISTERS = 128
 BAND_REGISTERS = 4
-STEP = 0.11
+STEP = 0.001
 # Shingles of a family's documents that one task compares with as many others.
 BLOCK_SHINGLES = 2_000_000
 # The same for sketches, by the number of documents.
@@ -72,7 +74,7 @@ def set_registers(sets: list[np.ndarray]) -> np.ndarray:
         np.multiply(values, factor, out=scratch)
         least[:, i] = np.minimum.reduceat(scratch, starts)
     smallest = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64)
-    return np.clip((3 - np.log(np.maximum(smallest, 1e-300))) / STEP, 0, 255).astype(np.uint8)
+    return np.clip((3 - np.log(np.maximum(smallest, 1e-300))) / STEP, 0, 65535).astype("<u2")
 
 
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, registers binary"
@@ -93,25 +95,19 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["doc_id", "n_shingles", "set_a", "set_b", "registers"])
 
 
-def _share_larger(x: np.ndarray) -> np.ndarray:
-    """Probability that a register of one set exceeds the other's, for a share ``x`` of own elements."""
-    return -np.log1p(-np.clip(x, 0, 1) * -np.expm1(-STEP)) / STEP
-
-
 def likely_similarity(larger: np.ndarray, smaller: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
     """Jaccard similarities of highest likelihood, given the registers of a that are larger and smaller
-    than b's and both set sizes."""
+    than b's and both set sizes.
+
+    With shares a and b of the summed sizes and similarity j, a register of a is larger with probability
+    a - b * j, smaller with b - a * j, and equal with j; equal registers by chance are too rare at this STEP to
+    count.  The likelihood's derivative is zero where a quadratic equation in j is.
+    """
     a, b = n_a / (n_a + n_b), n_b / (n_a + n_b)
-    most = np.minimum(a / b, b / a)
-    best, found = np.full(len(larger), -np.inf), np.zeros(len(larger))
-    for share in np.linspace(0, 1, 41):
-        j = share * most
-        up, down = _share_larger(a - b * j), _share_larger(b - a * j)
-        score = (larger * np.log(np.maximum(up, 1e-9)) + smaller * np.log(np.maximum(down, 1e-9))
-                 + (REGISTERS - larger - smaller) * np.log(np.maximum(1 - up - down, 1e-9)))
-        better = score > best
-        best[better], found[better] = score[better], j[better]
-    return found
+    equal = REGISTERS - larger - smaller
+    linear = (equal + larger) * b * b + (equal + smaller) * a * a
+    square = REGISTERS * a * b
+    return (linear - np.sqrt(np.maximum(linear * linear - 4 * square * equal * a * b, 0))) / (2 * square)
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -131,7 +127,7 @@ def _joining_links(group: pa.Table, sets: list[np.ndarray] | None) -> pa.Table:
     With ``sets`` a link is confirmed on them, without it the estimate alone decides.
     """
     ids, blocks, n = (group[c].to_numpy() for c in ("doc_id", "block", "n_shingles"))
-    registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    registers = np.frombuffer(b"".join(group["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
     part, links = np.arange(len(ids)), []
     two_blocks = blocks.min() != blocks.max()
     for i in range(1, len(ids)):
@@ -166,15 +162,17 @@ def _confirmed_links(group: pa.Table) -> pa.Table:
     return _joining_links(group, sets)
 
 
-def _families(classes: DataFrame) -> DataFrame:
-    """(doc_id, family) for documents that share a band with another one."""
+def _buckets(classes: DataFrame) -> DataFrame:
+    """(doc_id, family) for the documents of each bucket; buckets of the same documents count once."""
+    width = 2 * BAND_REGISTERS
     band = F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1)),
-        lambda i: F.xxhash64(i, F.substring("registers", i * BAND_REGISTERS + 1, F.lit(BAND_REGISTERS)))))
-    bands = classes.select("doc_id", band.alias("band"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    members = bands.join(shared.select("band", "b"), "band").select(F.col("doc_id").alias("a"), "b")
-    return connected(members).withColumnsRenamed({"node": "doc_id", "component": "family"})
+        lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width)))))
+    bands = classes.select("doc_id", band.alias("family"))
+    members = [F.count("*").alias("n"), F.min("doc_id").alias("low"), F.bit_xor(F.xxhash64("doc_id")).alias("all")]
+    shared = bands.groupBy("family").agg(*members).where("n > 1").groupBy("n", "low", "all").agg(
+        F.min("family").alias("family"))
+    return bands.join(shared.select("family"), "family")
 
 
 def _placed(families: DataFrame, classes: DataFrame, weight: Column, block_weight: int) -> DataFrame:
@@ -206,13 +204,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     equal = ["n_shingles", "set_a", "set_b"]
     classes = stored(sketches.where("n_shingles > 0").groupBy(*equal).agg(
         F.min(F.struct("doc_id", "registers")).alias("one")).select(*equal, "one.*"), "text_classes")
-    families = stored(_families(classes), "families")
+    buckets = stored(_buckets(classes), "buckets")
 
     group = ["family", "low", "high"]
-    likely = _placed(families, classes, F.lit(1), BLOCK_DOCUMENTS).groupBy(*group).applyInArrow(_likely_links, "a long, b long")
-    closer = stored(connected(likely).withColumnsRenamed({"node": "doc_id", "component": "family"}), "close_families")
+    likely = _placed(buckets, classes, F.lit(1), BLOCK_DOCUMENTS).groupBy(*group).applyInArrow(_likely_links, "a long, b long")
+    families = stored(connected(likely).withColumnsRenamed({"node": "doc_id", "component": "family"}), "families")
 
-    placed = _placed(closer, classes, F.col("n_shingles"), block_shingles)
+    placed = _placed(families, classes, F.col("n_shingles"), block_shingles)
     links = texts.join(placed.hint("shuffle_hash"), "doc_id").groupBy(*group).applyInArrow(_confirmed_links, "a long, b long")
     found = connected(links).withColumnRenamed("node", "first_id")
 
