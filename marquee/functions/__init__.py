@@ -48,9 +48,12 @@ def field(parts: Column, i: int) -> Column:
 
 
 def utc_year(epoch_seconds: Column) -> Column:
-    """Calendar year in UTC of a count of seconds since 1970, whatever the session zone."""
+    """Calendar year in UTC of a count of seconds since 1970, whatever the session zone.
+
+    Null for counts beyond the range of dates, such as microseconds taken for seconds.
+    """
     day = (epoch_seconds - F.pmod(epoch_seconds, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)
-    return F.year(F.date_from_unix_date(day.cast("int")))
+    return F.year(F.date_from_unix_date(day.try_cast("int")))
 
 
 def on_half_star_scale(rating: Column) -> Column:

@@ -21,12 +21,12 @@ def accuracy(prediction: Column, label: Column) -> Column:
     return F.when(F.count(hit) == F.count(F.lit(1)), F.avg(hit))
 
 
-def threshold_accuracy(df: DataFrame, feature: str, label: str, cutoff: float,
+def threshold_accuracy(df: DataFrame, feature: str, label: str, cutoff: float | None,
                        above: str, below: str) -> DataFrame:
-    """One row: cutoff, n rows and accuracy of the cutoff rule."""
-    pred = cutoff_prediction(F.col(feature), cutoff, above, below)
+    """One row: cutoff, n rows and accuracy of the cutoff rule; without a cutoff the accuracy is null."""
+    pred = F.lit(None).cast("string") if cutoff is None else cutoff_prediction(F.col(feature), cutoff, above, below)
     return df.agg(
-        F.lit(float(cutoff)).alias("cutoff"),
+        F.lit(cutoff).cast("double").alias("cutoff"),
         F.count(F.lit(1)).alias("n"),
         accuracy(pred, F.col(label)).alias("accuracy"),
     )

@@ -56,7 +56,7 @@ class EffectsModel:
     enough to be broadcast to every task that looks it up.
     """
 
-    mu: float
+    mu: float | None
     n_train: int
     keys: list[str]
     lams: list[float]
@@ -83,7 +83,7 @@ class EffectsModel:
         """
         d = len(self.keys) if depth is None else depth
         n_lams = len(self.lams)
-        out = df.select(*df.columns, *[F.lit(self.mu).alias(f"{prefix}{i}") for i in range(n_lams)])
+        out = df.select(*df.columns, *[F.lit(self.mu).cast("double").alias(f"{prefix}{i}") for i in range(n_lams)])
         for j in range(d):
             t = self.tables[j].select(
                 self.keys[j], *[F.col(f"b{i}").alias(f"_e{i}") for i in range(n_lams)]
@@ -145,7 +145,8 @@ def start_fit(train: DataFrame, lams: list[float], rating: str = "rating",
     """A model with mu and no effects yet: one aggregation over the rated rows.
 
     ``weight``, a whole-number column, makes each row count that many times,
-    as if it were repeated; by default every row counts once.
+    as if it were repeated; by default every row counts once.  Without rated
+    rows mu is null, and so is every prediction.
     """
     rows = _rated(train, [], rating, weight)
     if weight is None:
@@ -153,9 +154,7 @@ def start_fit(train: DataFrame, lams: list[float], rating: str = "rating",
     else:
         stats = rows.agg((F.sum(F.col(rating) * F.col("_w")) / F.sum("_w")).alias("mu"),
                          F.sum("_w").alias("n")).first()
-    if stats["mu"] is None:
-        raise ValueError("no training rows with a rating")
-    return EffectsModel(mu=float(stats["mu"]), n_train=int(stats["n"]), keys=[], lams=list(lams),
+    return EffectsModel(mu=stats["mu"], n_train=stats["n"] or 0, keys=[], lams=list(lams),
                         max_broadcast_rows=max_broadcast_rows)
 
 

@@ -142,6 +142,7 @@ def rating_quality_report(raw: DataFrame, clean: DataFrame, catalog: DataFrame)
         weighted(F.col("rated_ts").isNull()).alias("null_rated_ts"),
         weighted(invalid_reason(r, F.col("rated_ts")).isNull()).alias("_valid"),
     ).first()
+    base = {name: n or 0 for name, n in base.asDict().items()}
     valid_pairs = clean.count()
     cat = catalog.select("movie_id", "release_year", F.lit(True).alias("_listed"))
     joined = attach(clean, cat, on="movie_id", how="left", stored=True)

@@ -195,6 +195,8 @@ class ModelRun:
     def _final(self, exploded: bool) -> tuple[DataFrame, effects.EffectsModel, DataFrame]:
         curve = self.curve(exploded, 4).select("lam", "rmse")
         lam = effects.best_penalty(curve).first()["lam"]
+        if lam is None:  # no test rows to tune on
+            lam = 0.0
         work = genre_long(self.working_featured) if exploded else self.working_featured
         valid = genre_long(self.validation_featured) if exploded else self.validation_featured
         if exploded:
@@ -205,7 +207,7 @@ class ModelRun:
         prefix = "exploded_final_effects" if exploded else "final_effects"
         self.ws.store(model.effect_rows(0), prefix)
         self.ws.store(
-            self.spark.createDataFrame([(float(model.mu), int(model.n_train), float(lam))],
+            self.spark.createDataFrame([(model.mu, int(model.n_train), float(lam))],
                                        "mu double, n bigint, lam double"),
             f"{prefix}_mu",
         )
@@ -454,7 +456,7 @@ def refit_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
     featured = ws.store(build_features(ws.merged_ratings, ws.catalog), "merged_featured")
     model = effects.fit_effects(featured, COMBO_KEYS, [CHOSEN_LAMBDA])
     table = _effect_table(model)
-    mu = spark.createDataFrame([("mu", "", float(model.mu), int(model.n_train))],
+    mu = spark.createDataFrame([("mu", "", model.mu, int(model.n_train))],
                                "key_name string, level string, effect double, n bigint")
     return ws.store(table.unionByName(mu), "refreshed_effects")
 

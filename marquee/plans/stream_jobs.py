@@ -3,23 +3,23 @@
 Each job keeps its line log, counts and checkpoints in a folder derived from
 the delivery's path inside the session's checkpoint folder.  Calling a job
 again therefore restarts the same queries: they resume from their committed
-progress, read only what is new, and return the same final rows.
+progress, read only what is new, and return the same final rows, also in a new
+application.  A delivery that is one file starts afresh when the file is
+replaced; one that is a folder goes on with the files added to it.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.plans.workspace import folder_key
 from marquee.session import work_folder
-from marquee.sources.sinks import read_table
+from marquee.sources.sinks import file_version, read_table
 from marquee.streaming import ingest
 
 
 def _job_folder(spark: SparkSession, job: str, source: str) -> str:
-    digest = hashlib.sha256(source.encode("utf-8")).hexdigest()[:16]
-    return work_folder(spark, f"streams/{job}/{digest}")
+    return work_folder(spark, f"streams/{job}/{folder_key(source + file_version(spark, source))}")
 
 
 def _delivery(folder: str) -> str:

@@ -13,6 +13,7 @@ gives a new workspace that derives its tables afresh.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from collections.abc import Callable
 from functools import cached_property
@@ -35,6 +36,11 @@ _OPEN: dict[tuple, tuple[tuple, "Workspace"]] = {}
 _LOCK = threading.Lock()
 
 
+def folder_key(path: str) -> str:
+    """A short name for a path, the same in every application."""
+    return hashlib.sha256(path.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def input_fingerprint(spark: SparkSession, folder: str, names: list[str] = RAW_TABLES) -> tuple:
     """(path, length, modification time) of every file of the named raw tables.
 
@@ -58,8 +64,8 @@ def input_fingerprint(spark: SparkSession, folder: str, names: list[str] = RAW_T
 class Workspace:
     """Raw tables of ``folder`` and the tables derived from them.
 
-    ``out_dir`` is where stored tables go; by default a folder inside the
-    session's checkpoint folder.  Every stored table keeps older snapshots and
+    ``out_dir`` is where stored tables go; by default each data folder has its
+    own inside the work folder.  Every stored table keeps older snapshots and
     readers see the newest, so a rerun replaces a table without removing any
     file.
     """
@@ -67,7 +73,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None):
         self.spark = spark
         self.folder = folder
-        self.out_dir = (out_dir or work_folder(spark, "tables")).rstrip("/")
+        self.out_dir = (out_dir or work_folder(spark, f"tables/{folder_key(folder)}")).rstrip("/")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, out_dir: str | None = None) -> "Workspace":

@@ -42,8 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
-    """A stable folder for a job's stored tables, inside the checkpoint folder."""
-    root = checkpoint_root(spark).rstrip("/")
+    """A folder for a job's stored tables that stays the same when the application restarts.
+
+    Spark gives every application a new subfolder of the configured checkpoint
+    folder; stored tables and stream progress lie beside these subfolders.
+    """
+    root = checkpoint_root(spark).rstrip("/").rpartition("/")[0]
     return f"{root}/marquee-tables/{job}"
 
 

@@ -12,14 +12,14 @@ RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_ts"]
 # Largest accepted epoch value in seconds; larger values are taken to be milliseconds.
 MAX_EPOCH_SECONDS = 9_999_999_999
 
-# (rated_ts, rating) order packed into one long: rated_ts * 16 + rating * 2.  The
-# half-star code is 1..10, below 16, and 16 times any epoch value fits a bigint,
-# so one integer ``max`` picks the latest event, then the highest rating.
+# (rated_ts, rating) order packed into one whole number: rated_ts * 16 + rating * 2.
+# The half-star code is 1..10, below 16, so one ``max`` picks the latest event, then the
+# highest rating.  A decimal holds 16 times any bigint, also times sent in nanoseconds.
 _STAR_CODES = 16
 
 
 def _pack(ts: Column, rating: Column) -> Column:
-    return ts * F.lit(_STAR_CODES) + (rating * F.lit(2.0)).cast("bigint")
+    return ts.cast("decimal(19,0)") * F.lit(_STAR_CODES) + (rating * F.lit(2.0)).cast("bigint")
 
 
 def _unpack(packed: Column) -> tuple[Column, Column]:
@@ -41,7 +41,7 @@ def latest_per_pair(events: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id): greatest rated_ts, then highest rating.
 
     Ratings must already be on the half-star scale.  The choice is a single
-    ``max`` over a packed long, so Spark runs it as a partial hash aggregate:
+    ``max`` over a packed number, so Spark runs it as a partial hash aggregate:
     repeats and corrections collapse map-side before the shuffle.
     """
     best = events.groupBy("user_id", "movie_id").agg(

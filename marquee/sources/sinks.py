@@ -23,6 +23,15 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Length and modification time of the single file at ``path``; empty for a folder, which may grow."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return ""
+    status = fs.getFileStatus(hpath)
+    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def committed_snapshots(spark: SparkSession, path: str) -> list[str]:
     """Committed snapshot folders of the table at ``path``, oldest first."""
     fs, hpath, jvm = _fs(spark, path)
