@@ -48,8 +48,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document in the training sequences, measured in bytes of text."""
-    return pack_documents(docs.withColumn("bytes", F.octet_length("text")), "bytes", source=None)
+    """The place of every document in the training sequences, measured in bytes of text.
+
+    Near duplicates are gone by now, so equal texts are all the copies there are.
+    """
+    return pack_documents(docs.withColumn("bytes", F.octet_length("text")), "bytes")
 
 
 STAGES = [
