@@ -54,14 +54,17 @@ class PieceEncoder:
 
     The tokenizer splits a text before it merges bytes.  Where white space
     follows other characters, or letters, digits and punctuation meet, it
-    always splits, so the ids of a text are those of its pieces in a row.
+    always splits, so the ids of a text are those of its pieces in a row.  Added
+    tokens such as an end marker may span such places; texts that hold one are
+    encoded whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.forget()
 
@@ -90,6 +93,20 @@ class PieceEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice of texts, and how many each text has."""
+        ids, n = self._encode_pieces(data, offsets)
+        if self.added is None:
+            return ids, n
+        raw, edges = data.tobytes(), offsets.tolist()
+        whole = [i for i in range(len(n)) if self.added.search(raw, edges[i], edges[i + 1])]
+        if not whole:
+            return ids, n
+        parts = np.split(ids, np.cumsum(n)[:-1])
+        for i in whole:
+            text = raw[edges[i]:edges[i + 1]].decode()
+            parts[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return np.concatenate(parts), np.array([len(x) for x in parts], dtype=np.int64)
+
+    def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         kind = _CLASS[data]
         kind[:-1][(data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))] = 4
         for _ in range(3):
