@@ -1,91 +1,150 @@
-"""Licence notices in documents, found by how well a template compresses them.
+"""Licence notices in documents, named by their wording.
 
-A text that repeats a template becomes much smaller when zstandard may refer to
-that template as a raw dictionary.  Every candidate block is compressed without
-and with each template; templates are ranked by what they save, and the winner is
-confirmed by the words in which block and template differ.
+Around every mention of a licence or copyright, the words nearby are compared with
+templates: short notices, the usual file headers, and licence texts or their
+openings.  Neither line breaks nor the length of a line matter.  Where several
+templates are confirmed, the one that helps most as a zstandard dictionary wins,
+that is, the one that explains most of the text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by which texts are put under a licence, by SPDX identifier.
+_PERMITTED = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software."""
+_REDISTRIBUTED = """Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+the following disclaimer in the documentation and/or other materials provided with the distribution. Neither the name of the
+copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software
+without specific prior written permission."""
+
+#: Wordings by which texts are put under a licence, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
+                   """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+                   compliance with the License. You may obtain a copy of the License at""",
+                   "Apache License Version 2.0, January 2004"),
+    "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", _PERMITTED),
+    "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",
+                     "GNU General Public License Version 3, 29 June 2007"),
+    "GPL-3.0-or-later": ("""you can redistribute it and/or modify it under the terms of the GNU General Public License as
+                         published by the Free Software Foundation, either version 3 of the License, or (at your option)
+                         any later version.""",),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+    "BSD-3-Clause": ("Released under the BSD 3-Clause License.", _REDISTRIBUTED),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License Version 2.0"),
 }
-#: A block without any of these is no notice.
+#: A text without any of these has no notice.
 MARKS = r"(?i)licen[cs]e|copyright|all rights reserved"
-# Share of a template's words that a block may lack or word differently.
+# Share of a template's words that a notice may lack, add or word differently.
 MOST_DIFFERENT = 0.2
 LEVEL = 3
 
 _WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 _MARKS = re.compile(MARKS)
-
-
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+# Words that tell licences apart: versions and names in a template, and names that make another licence of a known one.
+_NAMED = re.compile(r".*\d.*|apache|mit|gnu|cc|by-.+|bsd|mozilla")
+_OTHER = re.compile(r"lesser|affero|library|by-.+")
+
+
+class _Template:
+    def __init__(self, name: str, text: str):
+        self.name, self.words = name, [w.lower() for w in _WORD.findall(text)]
+        self.counts, self.most = Counter(self.words), int(MOST_DIFFERENT * len(self.words))
+        self.never = len(self.words) + 1
+        before = ["", *self.words]
+        self.price = [self.never if _NAMED.fullmatch(w) or (b, w) == ("cc", "by") else 1 for b, w in zip(before, self.words)]
+        raw = zstandard.ZstdCompressionDict(" ".join(text.split()).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.press = zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)
+
+    def align(self, own: list[str], mark: int) -> tuple[int, int, int] | None:
+        """Differing words, first and last word of the stretch of ``own`` around ``mark`` that is most like the template."""
+        if sum((self.counts & Counter(own)).values()) < len(self.words) - self.most:
+            return None
+        cost, start, best = [0], [0] * (len(self.words) + 1), None
+        for price in self.price:
+            cost.append(cost[-1] + price)
+        for j, word in enumerate(own):
+            added = self.never if _OTHER.fullmatch(word) else 1
+            corner, corner_start = cost[0], start[0]
+            start[0] = j + 1
+            for i, (wanted, price) in enumerate(zip(self.words, self.price), 1):
+                found = min((corner + (0 if word == wanted else max(price, added)), -corner_start),
+                            (cost[i] + added, -start[i]), (cost[i - 1] + price, -start[i - 1]))
+                corner, corner_start = cost[i], start[i]
+                cost[i], start[i] = found[0], -found[1]
+            if cost[-1] <= self.most and start[-1] <= mark <= j and (best is None or cost[-1] < best[0]):
+                best = cost[-1], start[-1], j
+        return best
 
 
 class LicenseScanner:
-    """Compares blocks with templates; ``match`` names the best one and the differences in wording."""
+    """Finds the notices of a text; ``scan`` returns all that a template explains and the lines that none does."""
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, templates: dict[str, tuple[str, ...]]):
         self.plain = zstandard.ZstdCompressor(level=LEVEL)
-        self.known = []
-        for name, text in sorted(templates.items()):
-            raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.known.append((name, _words(text), zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)))
+        self.known = [_Template(name, text) for name, texts in sorted(templates.items()) for text in texts]
 
-    def match(self, block: str) -> tuple[str, int, int] | None:
-        """(template, bytes saved, differing words) of the template that saves most and whose wording is confirmed.
+    def scan(self, text: str) -> list[tuple[int, str | None, int | None, int | None, str]]:
+        """(line, licence, bytes saved, differing words, notice) of each notice in the order of the text.
 
-        Words before and after the notice don't count as differences.  Version
-        numbers and names that stand in the template must stand in the block.
+        Version numbers and names that stand in the template must stand in the notice.
         """
-        data = block.encode()
-        alone = len(self.plain.compress(data))
-        ranked = sorted(((alone - len(press.compress(data)), name, words) for name, words, press in self.known),
-                        key=lambda x: (-x[0], x[1]))
-        own, best = _words(block), None
-        for saved, name, words in ranked:
-            if saved <= 0:
-                break
-            same = [m for m in SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks() if m.size]
-            if not same:
+        spans = [m.span() for m in _WORD.finditer(text)]
+        words, starts = [text[a:b].lower() for a, b in spans], [a for a, _ in spans]
+        breaks = [m.start() for m in re.finditer("\n", text)]
+        found, open_, explained, done = [], {}, set(), -1
+        for match in _MARKS.finditer(text):
+            mark = max(bisect_right(starts, match.start()) - 1, 0)
+            if mark <= done:
                 continue
-            inside = same[-1].a + same[-1].size - same[0].a
-            equal = sum(m.size for m in same)
-            different = max(inside, len(words)) - equal
-            # Templates of one family differ in a word or two; the exact one wins whatever it saves.
-            if different <= MOST_DIFFERENT * len(words) and (best is None or different < best[2]):
-                best = name, saved, different
-        return best
-
-
-def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, key: str = "doc_id",
+            best = None
+            for template in self.known:
+                reach = len(template.words) + template.most
+                first = max(done + 1, mark - reach)
+                near = template.align(words[first:mark + reach + 1], mark - first)
+                if near:
+                    different, a, b = near[0], first + near[1], first + near[2]
+                    notice = text[spans[a][0]:spans[b][1]]
+                    data = " ".join(notice.split()).encode()
+                    saved = len(self.plain.compress(data)) - len(template.press.compress(data))
+                    if best is None or (saved, -different) > (best[0], -best[1]):
+                        best = saved, different, a, b, template.name, notice
+            if best:
+                saved, different, a, done, name, notice = best
+                line, last = bisect_right(breaks, spans[a][0]), bisect_right(breaks, spans[done][0])
+                found.append((line, name, saved, different, notice))
+                explained.update(range(line, last + 1))
+            else:
+                open_[bisect_right(breaks, match.start())] = None
+        lines = text.split("\n") if open_ else []
+        found += [(n, None, None, None, lines[n]) for n in open_ if n not in explained]
+        return sorted(found, key=lambda x: x[0])
+
+
+def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None = None, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """One row per notice: doc_id, line (from 0), license, saved_bytes, different_words, notice.
 
-    Every line of every text that mentions a licence or copyright is a candidate
-    block.  ``license`` is the confirmed template's name, or null for a notice
-    that no template explains; its ``saved_bytes`` and ``different_words`` are null
-    too.  Null and empty texts have no notices.  Repeated rows are scanned as
+    ``license`` is the name of the template that explains the notice, which begins
+    in ``line`` and may go on in the next ones.  A line that mentions a licence or
+    copyright without such a notice is returned whole, and its ``license``,
+    ``saved_bytes`` and ``different_words`` are null.  Null and empty texts have no notices.  Repeated rows are scanned as
     often as they come.  Other columns are ignored.
     """
     chosen = dict(TEMPLATES if templates is None else templates)
@@ -95,18 +154,11 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, key:
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = LicenseScanner(chosen)
         for batch in batches:
-            at, line, found, notice = [], [], [], []
-            for i, value in enumerate(batch.column(1)):
-                for n, block in enumerate(value.as_py().split("\n")):
-                    if _MARKS.search(block):
-                        at.append(i)
-                        line.append(n)
-                        found.append(scanner.match(block) or (None, None, None))
-                        notice.append(block)
+            found = [(i, *x) for i, value in enumerate(batch.column(1)) for x in scanner.scan(value.as_py())]
+            at, line, name, saved, different, notice = zip(*found) if found else [()] * 6
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(at, pa.int32())), pa.array(line, pa.int32()),
-                pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.int32()),
-                pa.array([f[2] for f in found], pa.int32()), pa.array(notice, pa.string())],
+                batch.column(0).take(pa.array(at, pa.int32())), pa.array(line, pa.int32()), pa.array(name, pa.string()),
+                pa.array(saved, pa.int32()), pa.array(different, pa.int32()), pa.array(notice, pa.string())],
                 names=["doc_id", "line", "license", "saved_bytes", "different_words", "notice"])
 
     return rows.mapInArrow(scanned, f"doc_id {kind}, line int, license string, saved_bytes int, "
