@@ -11,6 +11,11 @@ window of 13, the one with the smallest hash is its anchor.  Equal windows have
 equal anchors in equal places, and neighbouring windows mostly share theirs, so
 one row for four words crosses the network.  It carries a signature of each
 window that it stands for, by which the repeated anchors are extended.
+
+A common phrase can be the anchor of very many different windows.  Such anchors
+are looked for in a sample of the documents, and each of their windows gets a row
+of its own that is dealt out by the window's hash as well.  Equal windows still
+meet, whichever anchors the sample shows.
 """
 
 from __future__ import annotations
@@ -27,8 +32,12 @@ from marquee.llm.words import Words, mix, text_slices
 
 WINDOW = 13
 HALF = 7
-# Bytes of a window's signature; a false match needs equal anchors as well.
-SIGNATURE = 5
+# Bytes of a window's signature, its whole hash; a false match needs equal anchors as well.
+SIGNATURE = 8
+# One in this many documents is searched for common anchors: those with so many rows in it, the most frequent first.
+SAMPLE = 64
+COMMON_ROWS = 64
+MOST_COMMON = 100_000
 # Text whose repeats are settled before anything is sent.
 CHUNK_BYTES = 8 << 20
 
@@ -48,11 +57,12 @@ def _runs(words: Words) -> tuple[np.ndarray, ...]:
     return start, anchor, hashes[start], halves
 
 
-def _anchor_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+def _anchor_rows(parts: list[tuple[np.ndarray, ...]], common: np.ndarray) -> pa.RecordBatch:
     """One row for each anchor of a chunk, with what the chunk alone can settle.
 
     Of equal windows only those of the smallest document need to be compared
-    with other chunks; the others are removed whatever else exists.
+    with other chunks; the others are removed whatever else exists.  Windows of
+    the anchors in ``common`` have a row each.
     """
     doc, start, at, hashes, anchor, place = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(hashes, kind="stable")
@@ -61,13 +71,15 @@ def _anchor_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     settled = np.empty(len(order), dtype=bool)
     settled[order] = doc[order] > least
     # Windows follow each other by text and place; a run is what one anchor stands for.
-    first = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]) | (doc[1:] != doc[:-1]))))
+    spread = np.isin(anchor, common)
+    first = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]) | (doc[1:] != doc[:-1]) | spread[1:])))
     run = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
     bit = 1 << (start - start[first][run])
     done = np.bincount(run, weights=bit * settled, minlength=len(first)).astype(np.int64)
     left = np.bincount(run, weights=bit * ~settled, minlength=len(first)).astype(np.int64)
     # A run with nothing left to compare needs no place beside its equals.
-    key = np.where(left > 0, anchor[first], mix(anchor[first] ^ doc[first].astype(np.uint64) ^ start[first].astype(np.uint64)))
+    shared = np.where(spread, mix(anchor ^ hashes), anchor)[first]
+    key = np.where(left > 0, shared, mix(anchor[first] ^ doc[first].astype(np.uint64) ^ start[first].astype(np.uint64)))
     signatures = np.ascontiguousarray(hashes[~settled]).view(np.uint8).reshape(-1, 8)[:, :SIGNATURE].tobytes()
     ends = np.concatenate(([0], np.cumsum(np.bincount(run, weights=~settled, minlength=len(first))))).astype(np.int32)
     binary = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends * SIGNATURE), pa.py_buffer(signatures)])
@@ -78,7 +90,7 @@ def _anchor_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     ], names=["anchor", "doc_id", "first", "place", "open", "settled", "signatures"])
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     parts, size, base = [], 0, 0
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -91,10 +103,10 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               halves[place], place + base))
             size, base = size + len(data), base + len(words.hash)
             if size >= CHUNK_BYTES and parts:
-                yield _anchor_rows(parts)
+                yield _anchor_rows(parts, common)
                 parts, size, base = [], 0, 0
     if parts:
-        yield _anchor_rows(parts)
+        yield _anchor_rows(parts, common)
 
 
 def _extended(rows: pa.Table) -> pa.RecordBatch:
@@ -102,19 +114,17 @@ def _extended(rows: pa.Table) -> pa.RecordBatch:
     rows = rows.combine_chunks()
     anchor, doc, first, place, left, settled = (rows[c].to_numpy() for c in rows.column_names[:6])
     edge = np.concatenate(([True], anchor[1:] != anchor[:-1], [True]))
-    several = np.flatnonzero(~(edge[1:] & edge[:-1]))
+    several = np.flatnonzero(~(edge[1:] & edge[:-1]) & (left > 0))
     removed = settled.astype(np.int64)
     if len(several):
         kept = rows["signatures"].take(pa.array(several)).combine_chunks()
         kept = kept.combine_chunks() if isinstance(kept, pa.ChunkedArray) else kept
         raw = np.frombuffer(b"".join(kept.to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-        wide = np.zeros((len(raw), 8), np.uint8)
-        wide[:, :SIGNATURE] = raw
         bits = (left[several, None] >> np.arange(HALF)) & 1 == 1
         row, step = np.nonzero(bits)
         row = several[row]
         # Equal windows have the same anchor at the same distance and the same signature.
-        key = mix(anchor[row].view(np.uint64) + mix(wide.view(np.uint64)[:, 0] * np.uint64(8)
+        key = mix(anchor[row].view(np.uint64) + mix(raw.view(np.uint64)[:, 0]
                                                     + (place[row] - step).astype(np.uint64)))
         order = np.lexsort((doc[row], key))
         opens = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1])))
@@ -167,6 +177,15 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["doc_id", "n_words", "n_removed", "kept"])
 
 
+def _common_anchors(texts: DataFrame) -> np.ndarray:
+    """Anchors with many rows in a sample of the documents."""
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
+    rows = sample.mapInArrow(lambda batches: _anchors(batches, np.zeros(0, np.uint64)), _ANCHORS).groupBy("anchor").agg(
+        F.count("*").alias("n"))
+    found = rows.where(F.col("n") >= COMMON_ROWS).orderBy(F.desc("n"), "anchor").limit(MOST_COMMON).select("anchor").toArrow()
+    return found["anchor"].to_numpy().view(np.uint64)
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_words, n_removed and ``kept``, its remaining words joined by a space.
 
@@ -177,7 +196,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     words are kept whole.  Other columns are ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    anchors = texts.mapInArrow(_anchors, _ANCHORS)
+    common = docs.sparkSession.sparkContext.broadcast(_common_anchors(texts))
+    anchors = texts.mapInArrow(lambda batches: _anchors(batches, common.value), _ANCHORS)
     repeats = anchors.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(
         _repeats, "doc_id long, first int, windows int")
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))

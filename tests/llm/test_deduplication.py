@@ -6,8 +6,10 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from marquee.llm import substrings
 from marquee.llm.components import connected
 from marquee.llm.fingerprints import edited_text, fingerprint_neighbours
 from marquee.llm.near_duplicates import near_duplicates
@@ -67,7 +69,10 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, rows, block_shing
     assert len(found) == len(rows) and all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
-def test_repeats_equal_a_search_of_all_windows(docs, rows):
+@pytest.mark.parametrize("common_rows", [64, 2])
+def test_repeats_equal_a_search_of_all_windows(docs, rows, monkeypatch, common_rows):
+    monkeypatch.setattr(substrings, "SAMPLE", 1)
+    monkeypatch.setattr(substrings, "COMMON_ROWS", common_rows)
     first: dict[tuple, int] = {}
     words = {key: WORD.findall(text or "") for key, text, *_ in rows}
     for key in sorted(words):
@@ -82,6 +87,28 @@ def test_repeats_equal_a_search_of_all_windows(docs, rows):
     assert sum(x[1] for x in expected.values()) > 1000
 
 
+def test_windows_around_a_common_phrase_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SAMPLE", 1)
+    # Its hash is small, which makes it the anchor of most windows around it.
+    phrase = "this greeting stands in all these texts"
+    data = [(i, " ".join([*(f"a{i}x{j}" for j in range(6)), phrase, *(f"b{i}x{j}" for j in range(6))])) for i in range(2000)]
+    texts = spark.createDataFrame(data, "doc_id long, text string").coalesce(1)
+    common = substrings._common_anchors(texts)
+
+    def largest(known) -> int:
+        rows = texts.mapInArrow(lambda batches: substrings._anchors(batches, known), substrings._ANCHORS)
+        return rows.groupBy("anchor").count().agg({"count": "max"}).first()[0]
+
+    assert len(common) == 1 and largest(common[:0]) > 100 and largest(common) == 1
+    assert remove_repeats(texts).where("n_removed > 0").count() == 0
+
+
+def test_settled_windows_need_no_comparison():
+    rows = pa.table({"anchor": [5, 5], "doc_id": [1, 2], "first": [0, 3], "place": [0, 0], "open": [0, 0], "settled": [1, 2],
+                     "signatures": [b"", b""]})
+    assert substrings._extended(rows).to_pydict() == {"doc_id": [1, 2], "first": [0, 3], "windows": [1, 2]}
+
+
 def test_fingerprints_of_edited_neighbours(docs, rows):
     found = {r.doc_id: r for r in fingerprint_neighbours(docs).collect()}
     ordered = sorted(((key, text or "") for key, text, *_ in rows), reverse=True)
