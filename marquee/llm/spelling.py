@@ -1,14 +1,15 @@
 """Spelling variants: words one edit apart, and the common form that a rare word stands for.
 
 Comparing all words with each other is out of the question, so pairs are found
-by letter pairs (bigrams).  One edit touches two of a word's bigrams at most,
-and of two bigrams without a common letter it touches one at most.  So each
-word is looked up by two such pivots, chosen from its three rarest bigrams,
-among the rarest bigrams of the others.  What the pivots of one word miss, the
-pivots of the other find: it is enough that the word whose third rarest bigram
-is rarer looks the other one up.  The lengths of both words fix where the
-bigram must stand, which rules out most chance matches before a pair is
-verified.
+by letter pairs (bigrams).  Each word is looked up by two pivots without a
+common letter, chosen from its three rarest bigrams, among the rarest bigrams
+of the others.  One edit touches one of the two at most.  What the pivots of
+one word miss, the pivots of the other find: it is enough that the word whose
+third rarest bigram is rarer looks the other one up.
+
+The spared pivot must stand in the same place, counted from the start or from
+the end, and the letters on its outer side are spared as well.  Looking these
+up with it rules out most chance matches before a pair is verified.
 """
 
 from __future__ import annotations
@@ -104,27 +105,32 @@ def pivots(word: str, places: list[int], frequency: dict[str, int]) -> tuple[int
 
 def _lookups(batches: Iterator[pa.RecordBatch], frequency: dict[str, int], order: dict[str, int],
              by_pivot: bool) -> Iterator[pa.RecordBatch]:
-    """Bigram, length and place under which each word is found (its rarest bigrams) or looked up (its pivots).
+    """Beginnings and ends under which each word is found, or (by_pivot) looked up.
 
-    If the other word is as long, a bigram that the edit spares has the same
-    place there.  In a word with one letter more or less it keeps its distance
-    either from the start or from the end.
+    An edit behind the first pivot leaves the word's beginning up to and with
+    this pivot as it is; any other edit leaves the end from the second pivot
+    on.  A word is found by all beginnings that close with one of its rarest
+    bigrams, and by all ends that open with one.
     """
     for batch in batches:
-        out: tuple[list, ...] = ([], [], [], [], [], [])
+        out: tuple[list, ...] = ([], [], [], [], [])
         for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             last, places = rarest(word, order)
-            for i in pivots(word, places, frequency) if by_pivot else places:
-                for longer, later in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)) if by_pivot else ((0, 0),):
-                    for column, value in zip(out, (word[i:i + 2], len(word) + longer, i + later, last, word, n)):
-                        column.append(value)
+            if by_pivot:
+                first, second = pivots(word, places, frequency)
+                parts = [(True, word[:first + 2]), (False, word[second:])]
+            else:
+                parts = [part for i in places for part in ((True, word[:i + 2]), (False, word[i:]))]
+            for opening, part in parts:
+                for column, value in zip(out, (opening, part, last, word, n)):
+                    column.append(value)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(out, (pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.int64()))],
-            names=["gram", "letters", "place", "last", "word", "n"])
+            [pa.array(c, t) for c, t in zip(out, (pa.bool_(), pa.string(), pa.int32(), pa.string(), pa.int64()))],
+            names=["opening", "part", "last", "word", "n"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """word, n, near, near_n: every ordered pair of different words that one edit apart turns into each other.
+    """word, n, near, near_n: every ordered pair of different words that one edit turns into each other.
 
     ``words`` holds distinct words of four letters or more with their counts n.
     The number of different bigrams is limited by the alphabet, so their
@@ -133,13 +139,17 @@ def near_words(words: DataFrame) -> DataFrame:
     pairs = F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2))))
     counted = words.select(pairs.alias("gram")).groupBy("gram").count().orderBy("count", "gram").collect()
     frequency, order = dict(counted), {gram: i for i, (gram, _) in enumerate(counted)}
-    schema = "gram string, letters int, place int, last int, word string, n long"
+    schema = "opening boolean, part string, last int, word string, n long"
     found = words.select("word", "n").mapInArrow(lambda b: _lookups(b, frequency, order, False), schema)
     asked = words.select("word", "n").mapInArrow(lambda b: _lookups(b, frequency, order, True), schema).select(
-        "gram", "letters", "place", F.col("last").alias("near_last"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    met = found.join(asked, ["gram", "letters", "place"]).where(
-        (F.col("near_last") <= F.col("last")) & (F.levenshtein("word", "near", 1) == 1))
-    links = met.select("word", "n", "near", "near_n")
+        "opening", "part", F.col("last").alias("near_last"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    # One edit spares the first or the last half of both words, which is quicker to compare than the distance.
+    half = F.floor(F.least(F.length("word"), F.length("near")) / 2).cast("int")
+    links = found.join(asked, ["opening", "part"]).where(
+        (F.col("near_last") <= F.col("last"))
+        & (F.abs(F.length("word") - F.length("near")) <= 1)
+        & ((F.left("word", half) == F.left("near", half)) | (F.right("word", half) == F.right("near", half)))
+        & (F.levenshtein("word", "near", 1) == 1)).select("word", "n", "near", "near_n")
     return links.unionByName(links.select(F.col("near").alias("word"), F.col("near_n").alias("n"),
                                           F.col("word").alias("near"), F.col("n").alias("near_n"))).distinct()
 
