@@ -2,14 +2,14 @@
 
 Comparing all words with each other is out of the question, so pairs are found
 by letter pairs (bigrams).  Each word is looked up by two pivots without a
-common letter, chosen from its three rarest bigrams, among the rarest bigrams
-of the others.  One edit touches one of the two at most.  What the pivots of
-one word miss, the pivots of the other find: it is enough that the word whose
-third rarest bigram is rarer looks the other one up.
-
-The spared pivot must stand in the same place, counted from the start or from
-the end, and the letters on its outer side are spared as well.  Looking these
-up with it rules out most chance matches before a pair is verified.
+common letter, chosen from its rarest bigrams, among the rarest bigrams of the
+others.  One edit touches one of the two at most.  What the pivots of one word
+miss, the pivots of the other find: it is enough that the word whose rarest
+bigrams are rarer looks the other one up.
+
+A spared pivot must stand in the same place, counted from the start or from the
+end.  The letters around it that the edit spares too are looked up with it,
+which rules out most chance matches before a pair is verified.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ LEAST_LETTERS = 7
 LEAST_COUNT = 2
 #: How many times more frequent a near word must be to count as the proper form.
 RATIO = 10
+#: Bigrams by which a word can be found, three at least, and the share of words that agree in one more letter.
+RAREST = 4
+LEFT_BY_LETTER = 1 / 6
 # Different words that a task counts before it sends them on, and letters searched at once.
 MOST_HELD = 500_000
 PIECE = 1 << 20
@@ -79,54 +82,62 @@ def bigrams(word: str) -> list[str]:
 
 
 def rarest(word: str, order: dict[str, int]) -> tuple[int, list[int]]:
-    """Rank of the word's third rarest bigram, and where all bigrams up to this rank start."""
+    """Rank of the last of the word's rarest bigrams, and where all bigrams up to this rank start."""
     ranks = [order[g] for g in bigrams(word)]
-    last = sorted(ranks)[2]
+    last = sorted(ranks)[min(RAREST, len(ranks)) - 1]
     return last, [i for i, rank in enumerate(ranks) if rank <= last]
 
 
-def pivots(word: str, places: list[int], frequency: dict[str, int]) -> tuple[int, int]:
-    """The two of these bigrams that share no letter and are rarest together.
+def pivots(word: str, places: list[int]) -> tuple[int, int]:
+    """The two of these bigrams that share no letter and leave the fewest words to compare.
 
-    Goes through the word once; ``before`` is the rarest bigram that ends
-    before the current one starts, so each step extends a best choice.
+    An edit that touches the first pivot spares all letters behind it, and an
+    edit that touches the second spares all before it; each letter spared
+    leaves a fraction of the words.  Goes through the word once: ``before`` is
+    the best first pivot that ends before the current bigram starts.
     """
-    cost = {i: frequency[word[i:i + 2]] for i in places}
     best, before, waiting = None, None, []
     for i in places:
         while waiting and waiting[0] <= i - 2:
-            j = waiting.pop(0)
-            before = j if before is None or cost[j] < cost[before] else before
-        if before is not None and (best is None or cost[before] + cost[i] < cost[best[0]] + cost[best[1]]):
-            best = before, i
+            # Fewer letters stand before an earlier bigram, so more are left behind it.
+            before = min(waiting.pop(0), len(word) if before is None else before)
+        if before is not None:
+            cost = LEFT_BY_LETTER ** (len(word) - before - 2) + LEFT_BY_LETTER ** i
+            best = min(best or (cost, before, i), (cost, before, i))
         waiting.append(i)
-    return best
+    return best[1:]
 
 
-def _lookups(batches: Iterator[pa.RecordBatch], frequency: dict[str, int], order: dict[str, int],
-             by_pivot: bool) -> Iterator[pa.RecordBatch]:
-    """Beginnings and ends under which each word is found, or (by_pivot) looked up.
+def _lookups(batches: Iterator[pa.RecordBatch], order: dict[str, int], by_pivot: bool) -> Iterator[pa.RecordBatch]:
+    """The letters (``beginning|end``) under which each word is found, or (by_pivot) looked up.
 
-    An edit behind the first pivot leaves the word's beginning up to and with
-    this pivot as it is; any other edit leaves the end from the second pivot
-    on.  A word is found by all beginnings that close with one of its rarest
-    bigrams, and by all ends that open with one.
+    An edit lies at the first pivot, at the second or between them, which
+    leaves everything behind the first, before the second, or outside both as
+    it is.  A word is found by all beginnings and ends that hold one of its
+    rarest bigrams, and by what lies outside each pair of them.  The length of
+    the word that is looked for is one letter less, the same, or one more.
     """
     for batch in batches:
         out: tuple[list, ...] = ([], [], [], [], [])
         for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             last, places = rarest(word, order)
             if by_pivot:
-                first, second = pivots(word, places, frequency)
-                parts = [(True, word[:first + 2]), (False, word[second:])]
+                first, second = pivots(word, places)
+                parts = {f"{word[:second]}|", f"|{word[first + 2:]}", f"{word[:first + 2]}|{word[second:]}"}
+                sizes = (len(word) - 1, len(word), len(word) + 1)
             else:
-                parts = [part for i in places for part in ((True, word[:i + 2]), (False, word[i:]))]
-            for opening, part in parts:
-                for column, value in zip(out, (opening, part, last, word, n)):
-                    column.append(value)
+                parts = {f"{word[:i]}|" for i in range(places[0] + 2, len(word))}
+                parts |= {f"|{word[i:]}" for i in range(1, places[-1] + 1)}
+                parts |= {f"{word[:i + 2]}|{word[j:]}" for i in places for j in places if j >= i + 2}
+                sizes = (len(word),)
+            rows = len(parts) * len(sizes)
+            out[0].extend(part for part in parts for _ in sizes)
+            out[1].extend(sizes * len(parts))
+            for column, value in zip(out[2:], (last, word, n)):
+                column.extend([value] * rows)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(out, (pa.bool_(), pa.string(), pa.int32(), pa.string(), pa.int64()))],
-            names=["opening", "part", "last", "word", "n"])
+            [pa.array(c, t) for c, t in zip(out, (pa.string(), pa.int32(), pa.int32(), pa.string(), pa.int64()))],
+            names=["part", "letters", "last", "word", "n"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -138,16 +149,15 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     pairs = F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2))))
     counted = words.select(pairs.alias("gram")).groupBy("gram").count().orderBy("count", "gram").collect()
-    frequency, order = dict(counted), {gram: i for i, (gram, _) in enumerate(counted)}
-    schema = "opening boolean, part string, last int, word string, n long"
-    found = words.select("word", "n").mapInArrow(lambda b: _lookups(b, frequency, order, False), schema)
-    asked = words.select("word", "n").mapInArrow(lambda b: _lookups(b, frequency, order, True), schema).select(
-        "opening", "part", F.col("last").alias("near_last"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    order = {gram: i for i, (gram, _) in enumerate(counted)}
+    schema = "part string, letters int, last int, word string, n long"
+    found = words.select("word", "n").mapInArrow(lambda b: _lookups(b, order, False), schema)
+    asked = words.select("word", "n").mapInArrow(lambda b: _lookups(b, order, True), schema).select(
+        "part", "letters", F.col("last").alias("near_last"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     # One edit spares the first or the last half of both words, which is quicker to compare than the distance.
     half = F.floor(F.least(F.length("word"), F.length("near")) / 2).cast("int")
-    links = found.join(asked, ["opening", "part"]).where(
+    links = found.join(asked, ["part", "letters"]).where(
         (F.col("near_last") <= F.col("last"))
-        & (F.abs(F.length("word") - F.length("near")) <= 1)
         & ((F.left("word", half) == F.left("near", half)) | (F.right("word", half) == F.right("near", half)))
         & (F.levenshtein("word", "near", 1) == 1)).select("word", "n", "near", "near_n")
     return links.unionByName(links.select(F.col("near").alias("word"), F.col("near_n").alias("n"),

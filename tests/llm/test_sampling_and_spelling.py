@@ -158,15 +158,14 @@ def test_near_words_equal_a_comparison_of_all_pairs(spark, vocabulary):
     assert set(found) == {(a, vocabulary[a], b, vocabulary[b]) for a in vocabulary for b in vocabulary if one_edit(a, b)}
 
 
-def test_pivots_are_the_rarest_disjoint_pair():
+def test_pivots_are_the_best_disjoint_pair():
     draw = random.Random(5)
     for _ in range(200):
         word = "".join(draw.choice("abc") for _ in range(draw.randrange(4, 12)))
         places = sorted(draw.sample(range(len(word) - 1), draw.randrange(3, len(word))))
-        cost = {word[i:i + 2]: draw.randrange(50) for i in places}
-        a, b = pivots(word, places, cost)
-        pairs = [cost[word[i:i + 2]] + cost[word[j:j + 2]] for i in places for j in places if j - i >= 2]
-        assert b - a >= 2 and cost[word[a:a + 2]] + cost[word[b:b + 2]] == min(pairs)
+        cost = {(i, j): spelling.LEFT_BY_LETTER ** (len(word) - i - 2) + spelling.LEFT_BY_LETTER ** j
+                for i in places for j in places if j - i >= 2}
+        assert cost[pivots(word, places)] == min(cost.values())
 
 
 def test_spelling_groups_follow_the_most_frequent_near_word(spark, vocabulary):
