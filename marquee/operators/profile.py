@@ -15,6 +15,10 @@ SUMMARY_SCHEMA = (
     "column_name string, n_present bigint, n_missing bigint, min double, q1 double, "
     "median double, mean double, q3 double, max double"
 )
+FULL_SUMMARY_SCHEMA = (
+    "column_name string, kind string, n_present bigint, n_missing bigint, n_distinct bigint, min double, "
+    "q1 double, median double, mean double, q3 double, max double"
+)
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -83,6 +87,27 @@ def column_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+def full_summary(df: DataFrame, numbers: list[str], texts: list[str]) -> DataFrame:
+    """One row per column, text columns included, with its kind and exact number of different values.
+
+    Number columns have the figures of :func:`column_summary`; for text they
+    are null, and empty texts count as present.  All columns' distinct values
+    are counted in one pass, repeats being dropped before the shuffle.
+    """
+    columns = [*numbers, *texts]
+    present = {c: F.when(~mf.missing(F.col(c), _is_double(df, c)), F.col(c)) for c in columns}
+    found = df.agg(*[F.count_distinct(present[c]).alias(f"{c}__distinct") for c in columns]).join(
+        df.agg(*[F.count(present[c]).alias(f"{c}__n") for c in texts], F.count("*").alias("_rows"))).first()
+    figures = {r["column_name"]: r for r in column_summary(df.select(*numbers), numbers).collect()}
+    rows = []
+    for c in columns:
+        r = figures.get(c)
+        n = r["n_present"] if r else found[f"{c}__n"]
+        rows.append((c, "number" if r else "text", n, found["_rows"] - n, found[f"{c}__distinct"],
+                     *[r[f] if r else None for f in ("min", "q1", "median", "mean", "q3", "max")]))
+    return df.sparkSession.createDataFrame(rows, FULL_SUMMARY_SCHEMA)
+
+
 def distinct_counts(df: DataFrame, columns: dict[str, str], exact: bool = True,
                     rsd: float = 0.005) -> DataFrame:
     """Distinct values per column in one row, exact or by HyperLogLog++.

@@ -15,6 +15,7 @@ from marquee.functions import KNOWN_GENRES
 from marquee.operators import explore, profile
 from marquee.operators.features import FEATURE_COLUMNS, GENRE_LONG_COLUMNS
 from marquee.plans.workspace import Workspace
+from marquee.session import attach
 from marquee.sources.ratings import RATING_COLUMNS
 
 
@@ -74,6 +75,14 @@ def column_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profile.column_summary(raw, RATING_COLUMNS)
 
 
+def joined_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary of every column of the cleaned ratings joined to their titles and genres."""
+    ws = Workspace.open(spark, folder)
+    catalog = ws.catalog.select("movie_id", "title", "genres")
+    joined = attach(ws.clean_ratings.select(*RATING_COLUMNS), catalog, "movie_id", "left", stored=True)
+    return profile.full_summary(joined, numbers=RATING_COLUMNS, texts=["title", "genres"])
+
+
 def missing_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells of the raw rating events per column and in total."""
     raw = Workspace.open(spark, folder).raw("movie_ratings").select(*RATING_COLUMNS)
@@ -297,13 +306,23 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def user_activity_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Featured ratings per user and rating year, with the year's share of the user's ratings.
+def _activity_by_year(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """Featured ratings per ``key`` and rating year, with the year's share of all ratings of that key.
 
-    The ratings are first counted per (user, year) with a partial aggregation;
-    the per-user total is then a window over those few rows per user, so a
-    very active user costs one row per year, not one per rating.
+    The ratings are first counted per key and year with a partial aggregation;
+    the total is then a window over those few rows per key, so a very active
+    key costs one row per year, not one per rating.
     """
-    counts = explore.count_by(Workspace.open(spark, folder).featured, "user_id", "rating_year")
-    total = F.sum("n").over(Window.partitionBy("user_id"))
-    return counts.select("user_id", "rating_year", "n", (F.col("n") / total).alias("share"))
+    counts = explore.count_by(Workspace.open(spark, folder).featured, key, "rating_year")
+    total = F.sum("n").over(Window.partitionBy(key))
+    return counts.select(key, "rating_year", "n", (F.col("n") / total).alias("share"))
+
+
+def user_activity_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Featured ratings per user and rating year, with the year's share of the user's ratings."""
+    return _activity_by_year(spark, folder, "user_id")
+
+
+def movie_activity_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Featured ratings per movie and rating year, with the year's share of the movie's ratings."""
+    return _activity_by_year(spark, folder, "movie_id")

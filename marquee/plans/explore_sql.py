@@ -433,6 +433,7 @@ FROM (SELECT DISTINCT user_id, movie_id, rating, rated_ts FROM delivery) GROUP B
 
 # Exported for the model SQL, which builds on the featured and merged ratings.
 FEATURED_PREFIX = _FEATURED
+MERGED_RATINGS_PREFIX = _with(_CATALOG_CTES, _CLEAN_CTES, _FEATURED_CTES, _DELIVERY_CTES, _MERGED_CTES)
 MERGED_FEATURED_PREFIX = _with(
     _CATALOG_CTES, _CLEAN_CTES, _DELIVERY_CTES, _MERGED_CTES, _featured_from("merged", "featured")
 )
@@ -491,6 +492,27 @@ SELECT user_id, rating_year, count(*) AS n,
 FROM featured GROUP BY user_id, rating_year
 """
 
+MOVIE_ACTIVITY_BY_YEAR = _FEATURED + """
+SELECT movie_id, rating_year, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY movie_id) AS share
+FROM featured GROUP BY movie_id, rating_year
+"""
+
+
+def _joined_part(col: str, kind: str) -> str:
+    number = f"CAST({col} AS DOUBLE)" if kind == "number" else "CAST(NULL AS DOUBLE)"
+    return f"""SELECT '{col}' AS column_name, '{kind}' AS kind, count({col}) AS n_present, count(*) - count({col}) AS n_missing,
+  count(DISTINCT {col}) AS n_distinct, min({number}) AS min, quantile_cont({number}, 0.25) AS q1,
+  quantile_cont({number}, 0.5) AS median, avg({number}) AS mean, quantile_cont({number}, 0.75) AS q3, max({number}) AS max
+FROM joined"""
+
+
+JOINED_SUMMARY = _with(_CATALOG_CTES, _CLEAN_CTES) + """,
+joined AS (SELECT r.*, c.title, c.genres FROM clean r LEFT JOIN catalog c USING (movie_id))
+""" + "\nUNION ALL ".join(
+    [_joined_part(c, "number") for c in ("user_id", "movie_id", "rating", "rated_ts")]
+    + [_joined_part(c, "text") for c in ("title", "genres")])
+
 STREAM_QUARANTINE_COUNTS = _with(_DELIVERY_CTES, _DELIVERY_REASON_CTES) + """
 SELECT reason, count(*) AS n FROM delivery_reasons WHERE reason IS NOT NULL GROUP BY reason
 """

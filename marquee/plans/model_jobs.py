@@ -27,6 +27,7 @@ from marquee.operators import effects, splits
 from marquee.operators.features import featured_ratings as build_features
 from marquee.operators.features import genre_long
 from marquee.plans.workspace import Workspace
+from marquee.sources.sinks import read_table
 
 PAIR = ["user_id", "movie_id"]
 COMBO_KEYS = ["movie_id", "user_id", "genres", "age_years"]
@@ -387,6 +388,11 @@ def _whole_table_fit(ws: Workspace) -> effects.EffectsModel:
                    lambda: effects.fit_effects(ws.featured, COMBO_KEYS, WHOLE_TABLE_LAMS))
 
 
+def whole_table_model(ws: Workspace) -> effects.EffectsModel:
+    """The four shrunken effects on all featured ratings."""
+    return _whole_table_fit(ws).at(WHOLE_TABLE_LAMS.index(CHOSEN_LAMBDA))
+
+
 def fit_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Mean-residual effects of movie, user, genres and age on all featured ratings."""
     return _effect_table(_whole_table_fit(Workspace.open(spark, folder)).at(0))
@@ -394,14 +400,14 @@ def fit_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_effects_shrunk(spark: SparkSession, folder: str) -> DataFrame:
     """The same four effects shrunk toward zero with penalty 4.5."""
-    model = _whole_table_fit(Workspace.open(spark, folder))
-    return _effect_table(model.at(WHOLE_TABLE_LAMS.index(CHOSEN_LAMBDA)))
+    return _effect_table(whole_table_model(Workspace.open(spark, folder)))
 
 
 LAST_TRAIN_YEAR = 2007
 
 
-def _time_split(ws: Workspace) -> tuple[DataFrame, DataFrame]:
+def time_split(ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Featured ratings up to the last training year, and the later ones."""
     f = ws.featured
     return f.where(F.col("rating_year") <= LAST_TRAIN_YEAR), f.where(F.col("rating_year") > LAST_TRAIN_YEAR)
 
@@ -409,16 +415,20 @@ def _time_split(ws: Workspace) -> tuple[DataFrame, DataFrame]:
 def _time_split_fit(ws: Workspace) -> effects.EffectsModel:
     """The four effects fitted on ratings up to the last training year, for the whole grid."""
     return ws.memo("time_split_fit",
-                   lambda: effects.fit_effects(_time_split(ws)[0], COMBO_KEYS, effects.LAMBDA_GRID))
+                   lambda: effects.fit_effects(time_split(ws)[0], COMBO_KEYS, effects.LAMBDA_GRID))
+
+
+def time_split_model(ws: Workspace) -> effects.EffectsModel:
+    """The four shrunken effects on ratings up to the last training year."""
+    grid_model = _time_split_fit(ws)
+    return grid_model.at(grid_model.lams.index(CHOSEN_LAMBDA))
 
 
 def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for ratings from 2008 on, from shrunken effects fitted on earlier ones."""
     ws = Workspace.open(spark, folder)
-    _, test = _time_split(ws)
-    grid_model = _time_split_fit(ws)
-    model = grid_model.at(grid_model.lams.index(CHOSEN_LAMBDA))
-    scored = effects.predict(model, test.select("user_id", "movie_id", "rating", *COMBO_KEYS[2:]))
+    _, test = time_split(ws)
+    scored = effects.predict(time_split_model(ws), test.select("user_id", "movie_id", "rating", *COMBO_KEYS[2:]))
     return scored.select("user_id", "movie_id", "rating", "prediction")
 
 
@@ -432,7 +442,7 @@ def lambda_sweep(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace.open(spark, folder)
 
     def sweep() -> DataFrame:
-        _, test = _time_split(ws)
+        _, test = time_split(ws)
         model = _time_split_fit(ws)
         out = None
         for d in (1, 2, 3, 4):
@@ -461,6 +471,57 @@ def refit_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return ws.store(table.unionByName(mu), "refreshed_effects")
 
 
+def publish_model(ws: Workspace, model: effects.EffectsModel, name: str) -> None:
+    """Store a model fitted for one penalty, so that later jobs can score with it."""
+    for key, table in zip(model.keys, model.tables):
+        ws.store(table.select(key, "n", "b0"), f"{name}/{key}")
+    facts = [(model.mu, int(model.n_train), float(model.lams[0]), model.keys)]
+    ws.store(ws.spark.createDataFrame(facts, "mu double, n_train bigint, lam double, keys array<string>"), f"{name}/model")
+
+
+def load_model(ws: Workspace, name: str) -> effects.EffectsModel:
+    """The model that :func:`publish_model` stored last under this name."""
+    facts = read_table(ws.spark, ws.path(f"{name}/model")).first()
+    model = effects.EffectsModel(mu=facts["mu"], n_train=facts["n_train"], keys=[], lams=[facts["lam"]])
+    for key in facts["keys"]:
+        model.add_table(key, read_table(ws.spark, ws.path(f"{name}/{key}")))
+    return model
+
+
+def monthly_scores(scored: DataFrame, target: float = TARGET_RMSE) -> DataFrame:
+    """Per UTC month of rated_ts: scored and unscored ratings, rmse, bias, and whether rmse is below the target."""
+    day = F.date_from_unix_date(F.floor(F.col("rated_ts") / 86400).cast("int"))
+    left = F.col("rating") - F.col("prediction")
+    months = scored.groupBy(F.year(day).alias("rating_year"), F.month(day).alias("rating_month")).agg(
+        F.count("prediction").alias("n_scored"), F.count_if(F.col("prediction").isNull()).alias("n_unscored"),
+        F.sqrt(F.avg(left * left)).alias("rmse"), F.avg(left).alias("bias"))
+    return months.withColumn("passes", F.col("rmse") < target)
+
+
+def score_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, whether the published model still meets its target on the delivery's new ratings.
+
+    The model is fitted on the stored ratings and published; scoring loads it
+    and never touches the fit.  Ratings of pairs that were stored before are
+    corrections, not new ratings.
+    """
+    ws = Workspace.open(spark, folder)
+    ws.memo("published_model", lambda: publish_model(ws, whole_table_model(ws), "published_model"))
+    new = ws.merged_ratings.join(ws.clean_ratings, PAIR, "left_anti")
+    rows = build_features(new, ws.catalog)
+    return ws.store(monthly_scores(effects.predict(load_model(ws, "published_model"), rows)), "delivery_scores")
+
+
+def holdout_tuning_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Test RMSE against penalty for the four tuned models on the seeded holdout."""
+    run = ModelRun.open(spark, folder)
+    curves = None
+    for depth, name in PLAIN_NAMES.items():
+        c = run.curve(False, depth).select(F.lit(f"reg_{name}").alias("model"), "lam", "rmse", "n_scored")
+        curves = c if curves is None else curves.unionByName(c)
+    return curves
+
+
 # ---- split views -------------------------------------------------------------
 
 def split_by_quantile(spark: SparkSession, folder: str) -> DataFrame:

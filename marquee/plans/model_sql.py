@@ -14,7 +14,7 @@ from marquee.plans.explore_sql import FEATURED_PREFIX, MERGED_FEATURED_PREFIX
 _GRID = "(SELECT unnest(range(0, 31)) * 0.5 AS lam)"
 
 
-def _effects(source: str, lam: str) -> str:
+def effect_tables(source: str, lam: str) -> str:
     """CTEs mu, e1..e4 fitting the four sequential effects on ``source`` with penalty ``lam``.
 
     ``lam`` is a SQL expression; with the grid CTE ``grid`` it may be ``g.lam``
@@ -55,11 +55,11 @@ UNION ALL SELECT 'genres', genres, b, n FROM e3
 UNION ALL SELECT 'age_years', CAST(age_years AS VARCHAR), b, n FROM e4
 """
 
-FIT_EFFECTS = FEATURED_PREFIX + _effects("featured", "0.0") + _EFFECT_ROWS
+FIT_EFFECTS = FEATURED_PREFIX + effect_tables("featured", "0.0") + _EFFECT_ROWS
 
-FIT_EFFECTS_SHRUNK = FEATURED_PREFIX + _effects("featured", "4.5") + _EFFECT_ROWS
+FIT_EFFECTS_SHRUNK = FEATURED_PREFIX + effect_tables("featured", "4.5") + _EFFECT_ROWS
 
-REFIT_AFTER_DELIVERY = MERGED_FEATURED_PREFIX + _effects("featured", "4.5") + _EFFECT_ROWS + (
+REFIT_AFTER_DELIVERY = MERGED_FEATURED_PREFIX + effect_tables("featured", "4.5") + _EFFECT_ROWS + (
     "UNION ALL SELECT 'mu', '', mu, n FROM mu"
 )
 
@@ -67,6 +67,12 @@ _SPLIT_BY_YEAR = """,
 train AS (SELECT * FROM featured WHERE rating_year <= 2007),
 test AS (SELECT * FROM featured WHERE rating_year >= 2008)"""
 
+
+def split_by_year() -> str:
+    """CTEs train and test: featured ratings up to 2007, and later ones."""
+    return _SPLIT_BY_YEAR
+
+
 _PREDICTED = """,
 predicted AS (
   SELECT t.user_id, t.movie_id, t.rating, m.mu + e1.b + e2.b + e3.b + e4.b AS prediction
@@ -78,12 +84,12 @@ predicted AS (
 )"""
 
 PREDICT_RATINGS = (
-    FEATURED_PREFIX + _SPLIT_BY_YEAR + _effects("train", "4.5") + _PREDICTED
+    FEATURED_PREFIX + _SPLIT_BY_YEAR + effect_tables("train", "4.5") + _PREDICTED
     + "SELECT user_id, movie_id, rating, prediction FROM predicted"
 )
 
 RMSE_SCORE = (
-    FEATURED_PREFIX + _SPLIT_BY_YEAR + _effects("train", "4.5") + _PREDICTED
+    FEATURED_PREFIX + _SPLIT_BY_YEAR + effect_tables("train", "4.5") + _PREDICTED
     + """
 SELECT sqrt(avg(pow(rating - prediction, 2)) FILTER (WHERE prediction IS NOT NULL)) AS rmse,
        count(*) FILTER (WHERE prediction IS NOT NULL) AS n_scored,
@@ -93,7 +99,7 @@ FROM predicted
 )
 
 _SWEEP = (
-    FEATURED_PREFIX + _SPLIT_BY_YEAR + _effects("train", "g0.lam").replace(
+    FEATURED_PREFIX + _SPLIT_BY_YEAR + effect_tables("train", "g0.lam").replace(
         "grid AS (SELECT g0.lam AS lam)", f"grid AS (SELECT g0.lam AS lam FROM {_GRID} g0)"
     )
     + """,
