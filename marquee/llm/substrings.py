@@ -1,7 +1,7 @@
 """Removal of word sequences that an earlier document already holds.
 
 The operator looks for windows of 13 words level by level.  It starts with
-windows of seven words; only those that occur in two places are extended to
+windows of seven words; only those that occur in two documents are extended to
 twice that length, which with one shared word is 13.  Longer levels would find
 longer repeats but mark no further word, since every window inside a repeat is
 itself repeated, so no candidate goes on after 13.
@@ -9,13 +9,14 @@ itself repeated, so no candidate goes on after 13.
 Not every seven-word window needs to be looked up.  Of the seven that lie in a
 window of 13, the one with the smallest hash is its anchor.  Equal windows have
 equal anchors in equal places, and neighbouring windows mostly share theirs, so
-one row for four words crosses the network.  It carries a signature of each
-window that it stands for, by which the repeated anchors are extended.
+one hash for four words crosses the network at the first level.  At the second
+level, a row for each anchor that another document shares carries a signature of
+every window that it stands for.
 
 A common phrase can be the anchor of very many different windows.  Such anchors
-are looked for in a sample of the documents, and each of their windows gets a row
-of its own that is dealt out by the window's hash as well.  Equal windows still
-meet, whichever anchors the sample shows.
+are looked for in a sample of the documents and taken as shared, and each of
+their windows gets a row of its own that is dealt out by the window's hash as
+well.  Equal windows still meet, whichever anchors the sample shows.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.words import Words, mix, text_slices
@@ -90,17 +92,43 @@ def _anchor_rows(parts: list[tuple[np.ndarray, ...]], common: np.ndarray) -> pa.
     ], names=["anchor", "doc_id", "first", "place", "open", "settled", "signatures"])
 
 
+def _bare_anchors(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each anchor once for every document that holds it, without the common ones."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        for first, last, data, offsets in text_slices(batch.column(1)):
+            words = Words(data, offsets)
+            start, place, _, halves = _runs(words)
+            text, anchor = words.text_of_word()[start], halves[place]
+            order = np.lexsort((anchor, text))
+            text, anchor = text[order], anchor[order]
+            opens = np.ones(len(order), dtype=bool)
+            opens[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
+            opens &= ~np.isin(anchor, common)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[opens].view(np.int64)), pa.array(ids[first:last][text[opens]])],
+                                             names=["anchor", "doc_id"])
+
+
+def _shared(lists: pa.Array, text: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Which anchors stand in the list of their text."""
+    listed = pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    row = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False).astype(np.uint64)
+    return np.isin(mix(anchor + mix(text.astype(np.uint64))), mix(listed + mix(row)))
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of the anchors to extend: those listed beside their text, and the common ones."""
     parts, size, base = [], 0, 0
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, last, data, offsets in text_slices(batch.column(1)):
             words = Words(data, offsets)
             start, place, hashes, halves = _runs(words)
-            if len(start):
-                text = words.text_of_word()[start]
-                parts.append((ids[first:last][text], start + base, start - words.first[text], hashes,
-                              halves[place], place + base))
+            text, anchor = words.text_of_word()[start], halves[place]
+            open_ = np.flatnonzero(_shared(batch.column(2).slice(first, last - first), text, anchor) | np.isin(anchor, common))
+            if len(open_):
+                start, place, hashes, text, anchor = (x[open_] for x in (start, place, hashes, text, anchor))
+                parts.append((ids[first:last][text], start + base, start - words.first[text], hashes, anchor, place + base))
             size, base = size + len(data), base + len(words.hash)
             if size >= CHUNK_BYTES and parts:
                 yield _anchor_rows(parts, common)
@@ -178,11 +206,11 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _common_anchors(texts: DataFrame) -> np.ndarray:
-    """Anchors with many rows in a sample of the documents."""
+    """Anchors that many documents of a sample share."""
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
-    rows = sample.mapInArrow(lambda batches: _anchors(batches, np.zeros(0, np.uint64)), _ANCHORS).groupBy("anchor").agg(
-        F.count("*").alias("n"))
-    found = rows.where(F.col("n") >= COMMON_ROWS).orderBy(F.desc("n"), "anchor").limit(MOST_COMMON).select("anchor").toArrow()
+    rows = sample.mapInArrow(lambda batches: _bare_anchors(batches, np.zeros(0, np.uint64)), "anchor long, doc_id long")
+    found = rows.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_ROWS).orderBy(
+        F.desc("n"), "anchor").limit(MOST_COMMON).select("anchor").toArrow()
     return found["anchor"].to_numpy().view(np.uint64)
 
 
@@ -197,7 +225,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     common = docs.sparkSession.sparkContext.broadcast(_common_anchors(texts))
-    anchors = texts.mapInArrow(lambda batches: _anchors(batches, common.value), _ANCHORS)
+    bare = texts.mapInArrow(lambda batches: _bare_anchors(batches, common.value), "anchor long, doc_id long")
+    shared = bare.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1").groupBy("doc_id").agg(
+        F.collect_list("anchor").alias("anchors"))
+    # Both joins read the same shuffled texts.
+    anchors = texts.join(shared.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(
+        lambda batches: _anchors(batches, common.value), _ANCHORS)
     repeats = anchors.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(
         _repeats, "doc_id long, first int, windows int")
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))

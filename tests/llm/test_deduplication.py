@@ -8,6 +8,7 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import substrings
 from marquee.llm.components import connected
@@ -96,7 +97,8 @@ def test_windows_around_a_common_phrase_are_dealt_out(spark, monkeypatch):
     common = substrings._common_anchors(texts)
 
     def largest(known) -> int:
-        rows = texts.mapInArrow(lambda batches: substrings._anchors(batches, known), substrings._ANCHORS)
+        listed = texts.withColumn("anchors", F.array(F.lit(int(common.view("int64")[0]))))
+        rows = listed.mapInArrow(lambda batches: substrings._anchors(batches, known), substrings._ANCHORS)
         return rows.groupBy("anchor").count().agg({"count": "max"}).first()[0]
 
     assert len(common) == 1 and largest(common[:0]) > 100 and largest(common) == 1
