@@ -3,7 +3,7 @@
 A word is a run of bytes other than the space and the control characters tab
 to carriage return.  Those separators are single bytes that never occur inside
 a longer UTF-8 character, so texts are split and hashed as bytes.  All
-functions work on slices of a batch that hold about a megabyte of text (or one
+functions work on slices of a batch that hold about half a megabyte of text (or one
 longer text), which keeps the working arrays small.
 """
 
@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 #: Which bytes separate words, and which separate runs of letters (all bytes above 127 count as letters).
 SPACES = np.zeros(256, dtype=bool)
@@ -40,16 +40,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=8)
 def _power_table(base: int, size: int) -> np.ndarray:
     table = np.full(size, base, dtype=np.uint64)
     table[0] = 1
-    return np.multiply.accumulate(table)
+    return np.multiply.accumulate(table, out=table)
+
+
+_usual_powers = lru_cache(maxsize=8)(lambda base: _power_table(base, 2 * SLICE_BYTES))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n-1, modulo 2^64."""
-    return _power_table(base, max(1 << 21, 1 << (max(n, 1) - 1).bit_length()))[:n]
+    """``base`` to the powers 0 to n-1, modulo 2^64; only tables of the usual size are kept."""
+    return _usual_powers(base)[:n] if n <= 2 * SLICE_BYTES else _power_table(base, n)
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
