@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import distributions, explore, smoothing
+from marquee.operators import distributions, explore, smoothing, splines
 from marquee.plans.workspace import Workspace
 
 
@@ -62,3 +62,9 @@ def smooth_trend_band(spark: SparkSession, folder: str) -> DataFrame:
 def smooth_trend_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """The release-year LOESS with each year weighted by its number of ratings."""
     return _trend(spark, folder, "release_year", weighted=True)
+
+
+def spline_release_year_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Penalized spline through the mean rating per release year, fitted over all rating rows."""
+    means = explore.mean_by(Workspace.open(spark, folder).featured, "release_year")
+    return splines.spline_trend(means, "release_year", "mean_rating", "n")
