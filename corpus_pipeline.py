@@ -35,10 +35,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that consists of such passages alone goes.
     """
-    cut = remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.col("kept"))
-    changed = docs.join(cut.hint("shuffle_hash"), "doc_id", "left").where("kept is null or kept != ''")
-    length = F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept")).cast(docs.schema["n_chars"].dataType)
+    cut = remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept").alias("_left"))
+    text = F.coalesce("_left", "text")
+    changed = docs.join(cut.hint("shuffle_hash"), "doc_id", "left").where("_left is null or _left != ''")
+    length = F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("_left")).cast(docs.schema["n_chars"].dataType)
     return changed.withColumns({"text": text, "n_chars": length}).select(docs.columns)
 
 
