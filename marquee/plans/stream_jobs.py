@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans.workspace import folder_key
 from marquee.session import work_folder
-from marquee.sources.sinks import file_version, read_table
+from marquee.sources.sinks import committed_snapshots, file_version, read_table
 from marquee.streaming import ingest
 
 
@@ -57,6 +57,11 @@ def run_quarantine_counts(spark: SparkSession, source: str, files_per_batch: int
     return f"{base}/counts"
 
 
+def _counts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest counts at ``path``; no rows if nothing has arrived yet."""
+    return read_table(spark, path) if committed_snapshots(spark, path) else spark.createDataFrame([], schema)
+
+
 def stream_rating_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct typed events of the delivery, ingested as a restartable stream."""
     return ingest.distinct_events(spark, run_rating_ingest(spark, _delivery(folder)))
@@ -64,9 +69,9 @@ def stream_rating_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_movie_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of distinct delivered events and latest rating time per movie."""
-    return read_table(spark, run_movie_counts(spark, _delivery(folder)))
+    return _counts(spark, run_movie_counts(spark, _delivery(folder)), "movie_id bigint, n bigint, latest_ts bigint")
 
 
 def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of rejected delivery lines per reason, read from the ingest's line log."""
-    return read_table(spark, run_quarantine_counts(spark, _delivery(folder)))
+    return _counts(spark, run_quarantine_counts(spark, _delivery(folder)), "reason string, n bigint")

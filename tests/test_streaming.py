@@ -6,7 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from marquee.plans import explore_sql
+from marquee.plans import explore_sql, stream_jobs
 from marquee.streaming import ingest
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -58,3 +58,12 @@ def test_ingest_survives_restarts(spark, small, scratch):
     _, want_counts = duckdb_rows(small, explore_sql.STREAM_MOVIE_RATING_COUNTS)
     assert_same_rows([tuple(r) for r in counts.select("movie_id", "n", "latest_ts").collect()], want_counts,
                      "counts")
+
+
+def test_an_empty_delivery_gives_empty_counts(spark, small, scratch):
+    folder = os.path.join(scratch, "no_lines")
+    os.makedirs(folder)
+    pq.write_table(pq.read_table(os.path.join(small, "rating_lines.parquet")).slice(0, 0), os.path.join(folder, "rating_lines.parquet"))
+    movies, rejected = stream_jobs.stream_movie_rating_counts(spark, folder), stream_jobs.stream_quarantine_counts(spark, folder)
+    assert movies.columns == ["movie_id", "n", "latest_ts"] and movies.collect() == []
+    assert rejected.columns == ["reason", "n"] and rejected.collect() == []
