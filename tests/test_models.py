@@ -41,10 +41,10 @@ def test_leaderboard_laws(spark, small):
 
 
 def test_sweep_point_equals_separate_fit(spark, small):
-    from marquee.plans.model_jobs import COMBO_KEYS, _time_split
+    from marquee.plans.model_jobs import COMBO_KEYS, time_split
     from marquee.plans.workspace import Workspace
 
-    train, test = _time_split(Workspace(spark, small))
+    train, test = time_split(Workspace(spark, small))
     grid = effects.fit_effects(train, COMBO_KEYS, [0.0, 3.0])
     alone = effects.fit_effects(train, COMBO_KEYS, [3.0])
     a = {r["lam"]: r["rmse"] for r in effects.sweep_scores(grid, test, 4).collect()}
@@ -88,10 +88,10 @@ def test_extended_fit_equals_fresh_fit(spark, small):
 
 
 def test_shuffle_joins_give_the_broadcast_results(spark, small):
-    from marquee.plans.model_jobs import COMBO_KEYS, _time_split
+    from marquee.plans.model_jobs import COMBO_KEYS, time_split
     from marquee.plans.workspace import Workspace
 
-    train, test = _time_split(Workspace.open(spark, small))
+    train, test = time_split(Workspace.open(spark, small))
     lams = [0.0, 2.5]
     wide = effects.fit_effects(train, COMBO_KEYS, lams)
     # A zero row limit fails every size check, so each lookup is a shuffle join.
