@@ -80,11 +80,14 @@ class EffectsModel:
         are folded into the running predictions right after its join, so the
         rows stay one column per penalty wide however deep the model is, and
         the plan stays within whole-stage code generation's field limit.
+
+        Tables too large to broadcast come first: their join shuffles the rows
+        while these don't carry a column per penalty yet.
         """
         d = len(self.keys) if depth is None else depth
         n_lams = len(self.lams)
-        out = df.select(*df.columns, *[F.lit(self.mu).cast("double").alias(f"{prefix}{i}") for i in range(n_lams)])
-        for j in range(d):
+        out, running = df, [F.lit(self.mu).cast("double")] * n_lams
+        for j in sorted(range(d), key=lambda j: self.broadcastable[j]):
             t = self.tables[j].select(
                 self.keys[j], *[F.col(f"b{i}").alias(f"_e{i}") for i in range(n_lams)]
             )
@@ -92,9 +95,10 @@ class EffectsModel:
             joined = out.join(F.broadcast(t) if self.broadcastable[j] else t, on=self.keys[j], how="left")
             out = joined.select(
                 *df.columns,
-                *[(F.col(f"{prefix}{i}") + F.col(f"_e{i}")).alias(f"{prefix}{i}") for i in range(n_lams)],
+                *[(running[i] + F.col(f"_e{i}")).alias(f"{prefix}{i}") for i in range(n_lams)],
             )
-        return out
+            running = [F.col(f"{prefix}{i}") for i in range(n_lams)]
+        return out if d else df.select(*df.columns, *[mu.alias(f"{prefix}{i}") for i, mu in enumerate(running)])
 
     def at(self, lam_index: int) -> "EffectsModel":
         """The same fit restricted to one penalty of its grid."""

@@ -1,72 +1,30 @@
 """Local quadratic (LOESS) trend smoothing of aggregated points, with its confidence band.
 
-The smoothers run on group means (one point per year or age), so their
-input is bounded by the number of distinct x values, not by the ratings.
-The fact rows are reduced by Spark's aggregation first; the points are then
-handed as one Arrow batch to a pandas function on an executor, which solves
-the small weighted least-squares problems with NumPy.  The point count is
-checked before that, so an unbounded input is refused instead of being
-gathered into one task.
-
 At a grid point g with n points and span s: q = floor(s n); D is the q-th
 smallest |x_i - g|; tricube weights w_i = (1 - (|x_i - g| / D)^3)^3 for
 |x_i - g| < D, else 0, times any prior weight; the fit is the value at g of
 the weighted least-squares quadratic (Cleveland 1979).  It is null where
 fewer than three distinct x have positive weight or q < 3.
+
+Every grid point is a group of its own: the points are dealt to the grid
+points, each group keeps its q nearest, sums their weighted moments and solves
+the 3 x 3 system in column expressions.  So the groups spread over the cluster
+and Spark sorts those that don't fit in memory on disk.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import cut_lineage, row_count_at_most
-
-# Largest number of aggregated points accepted by one smoother task.
-MAX_POINTS = 100_000
+from marquee.session import cut_lineage
 
 FIT_SCHEMA = "point int, x double, fit double"
 BAND_SCHEMA = "point int, x double, fit double, se double, lower double, upper double"
 
 
-def _local_weights(x: np.ndarray, prior: np.ndarray, g: float, q: int) -> np.ndarray | None:
-    """Operator row l(g): the fit at g is l(g) . y.  None where the fit is undefined."""
-    n = len(x)
-    if q < 3 or n < 3:
-        return None
-    d = np.abs(x - g)
-    big_d = np.sort(d)[min(q, n) - 1]
-    if big_d <= 0:
-        return None
-    w = np.where(d < big_d, (1.0 - (d / big_d) ** 3) ** 3, 0.0) * prior
-    if np.unique(x[w > 0]).size < 3:
-        return None
-    u = x - g
-    design = np.column_stack([np.ones(n), u, u * u])
-    xtw = design.T * w
-    try:
-        inv = np.linalg.solve(xtw @ design, xtw)
-    except np.linalg.LinAlgError:
-        return None
-    return inv[0]
-
-
-def loess_grid(x: np.ndarray, y: np.ndarray, prior: np.ndarray, span: float,
-               n_grid: int) -> tuple[np.ndarray, list[np.ndarray | None]]:
-    """Grid of ``n_grid`` evenly spaced x values and the operator row at each."""
-    n = len(x)
-    q = int(math.floor(span * n))
-    lo, hi = float(np.min(x)), float(np.max(x))
-    grid = np.array([lo + j * (hi - lo) / (n_grid - 1) for j in range(n_grid)])
-    return grid, [_local_weights(x, prior, g, q) for g in grid]
-
-
 def _beta_cf(a: float, b: float, x: float) -> float:
     # Continued fraction of the incomplete beta function, modified Lentz method.
     tiny = 1e-300
@@ -131,67 +89,92 @@ def student_t_quantile(p: float, df: float) -> float:
     return 0.5 * (lo + hi)
 
 
-def _smooth_frame(pdf: pd.DataFrame, span: float, n_grid: int, band: bool, level: float) -> pd.DataFrame:
-    pdf = pdf.sort_values("x")
-    x = pdf["x"].to_numpy(dtype=float)
-    y = pdf["y"].to_numpy(dtype=float)
-    prior = pdf["w"].to_numpy(dtype=float)
-    grid, rows = loess_grid(x, y, prior, span, n_grid)
-    fit = np.array([np.nan if r is None else float(r @ y) for r in rows])
-    out = pd.DataFrame({"point": np.arange(n_grid, dtype="int32"), "x": grid, "fit": fit})
-    if not band:
-        return out
-    q = int(math.floor(span * len(x)))
-    at_points = [_local_weights(x, prior, xi, q) for xi in x]
-    if any(r is None for r in at_points):
-        out["se"] = out["lower"] = out["upper"] = np.nan
-        return out
-    big_l = np.vstack(at_points)
-    resid_op = np.eye(len(x)) - big_l
-    rtr = resid_op.T @ resid_op
-    delta1 = float(np.trace(rtr))
-    delta2 = float(np.trace(rtr @ rtr))
-    r = resid_op @ y
-    sigma = math.sqrt(float(r @ r) / delta1) if delta1 > 0 else float("nan")
-    dof = delta1 * delta1 / delta2 if delta2 > 0 else float("nan")
-    t = student_t_quantile(0.5 + level / 2.0, dof) if dof == dof else float("nan")
-    se = np.array([np.nan if rw is None else sigma * math.sqrt(float(rw @ rw)) for rw in rows])
-    out["se"] = se
-    out["lower"] = fit - t * se
-    out["upper"] = fit + t * se
-    return out
+def _shares(points: DataFrame, positions: list[tuple[int, float]], q: int) -> DataFrame:
+    """How much each point near a position adds to the fit there: position, row, y and share.
+
+    The fit at a position is the sum of share * y.  Positions where the fit is
+    undefined have no rows.
+    """
+    group = Window.partitionBy("position")
+    places = F.map_from_arrays(F.lit([p for p, _ in positions]), F.lit([g for _, g in positions]))
+    dealt = points.select("*", F.explode(places).alias("position", "g")).withColumn("distance", F.abs(F.col("x") - F.col("g")))
+    nearest = dealt.withColumn("place", F.row_number().over(group.orderBy("distance"))).where(F.col("place") <= q)
+    inside = nearest.withColumn("reach", F.max("distance").over(group)).where("distance < reach")
+
+    # Distances are measured in units of the reach, which keeps the moments of similar size.
+    v = (F.col("x") - F.col("g")) / F.nullif("reach", F.lit(0.0))
+    tricube = F.pow(1 - F.pow(F.abs("v"), F.lit(3)), F.lit(3))
+    weighted = inside.withColumn("v", v).withColumn("weight", tricube * F.col("w"))
+    used = F.when(F.col("weight") > 0, F.col("x"))
+    weighted = weighted.withColumns({"first": F.min(used).over(group), "last": F.max(used).over(group)})
+    between = (F.col("weight") > 0) & (F.col("x") > F.col("first")) & (F.col("x") < F.col("last"))
+    moments = {f"s{k}": F.sum(F.col("weight") * F.pow("v", F.lit(k))).over(group) for k in range(5)}
+    solvable = weighted.withColumns(moments | {"three": F.max(between).over(group)}).where("three")
+
+    # First row of the inverse of the moment matrix, by cofactors.
+    s = [F.col(f"s{k}") for k in range(5)]
+    a, b, c = s[2] * s[4] - s[3] * s[3], s[2] * s[3] - s[1] * s[4], s[1] * s[3] - s[2] * s[2]
+    size = F.nullif(s[0] * a + s[1] * b + s[2] * c, F.lit(0.0))
+    share = F.col("weight") * (a + b * F.col("v") + c * F.col("v") * F.col("v")) / size
+    return solvable.select("position", "row", "y", share.alias("share")).where("share is not null")
+
+
+def _spread(points: DataFrame, q: int, level: float) -> tuple[float, float] | None:
+    """Standard deviation of the points around the fit, and Student's t for the band; None if undefined.
+
+    Compares the fits at all points with each other, so the work grows with the
+    cube of their number; what returns to the driver is two rows of sums.
+    """
+    positions = [(r["row"], r["x"]) for r in points.select("row", "x").collect()]
+    own = F.when(F.col("position") == F.col("row"), 1.0).otherwise(0.0)
+    left = cut_lineage(_shares(points, positions, q).select("position", "row", "y", (own - F.col("share")).alias("r")))
+    sums = left.groupBy("position").agg(F.sum(F.col("r") * F.col("y")).alias("residual"), F.sum(F.col("r") * F.col("r")).alias("squares"))
+    n, rss, delta1 = sums.agg(F.count("*"), F.sum(F.col("residual") * F.col("residual")), F.sum("squares")).first()
+    if n < len(positions) or not delta1 > 0:
+        return None
+    other = left.select("position", F.col("row").alias("other"), F.col("r").alias("r2"))
+    products = left.join(other, "position").where("row <= other").groupBy("row", "other").agg(F.sum(F.col("r") * F.col("r2")).alias("p"))
+    twice = F.when(F.col("row") == F.col("other"), 1.0).otherwise(2.0)
+    delta2 = products.agg(F.sum(twice * F.col("p") * F.col("p"))).first()[0]
+    return math.sqrt(rss / delta1), student_t_quantile(0.5 + level / 2.0, delta1 * delta1 / delta2)
+
+
+def _number(c: Column) -> Column:
+    return F.when(~F.isnan(c), c)
 
 
 def smooth(points: DataFrame, x: str, y: str, weight: str | None = None, span: float = 0.75,
            n_grid: int = 80, band: bool = False, level: float = 0.95) -> DataFrame:
     """LOESS fit (and optionally its pointwise confidence band) of aggregated points.
 
-    ``points`` holds one row per distinct x.  ``weight`` is an optional
-    prior weight per point (for example its number of ratings) multiplied
-    into the tricube weights.  Nulls mark grid points where the fit is undefined.
+    ``points`` holds one row per x, such as the mean of a year; points without x
+    or y are left out.  ``weight`` is an optional prior weight per point (for
+    example its number of ratings) multiplied into the tricube weights; null
+    counts as 0.  Nulls mark grid points where the fit is undefined.  Without
+    points there are no rows.
     """
-    prepared = points.select(
-        F.col(x).cast("double").alias("x"),
-        F.col(y).cast("double").alias("y"),
-        (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("w"),
-    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    prepared = cut_lineage(prepared)
-    if not row_count_at_most(prepared, MAX_POINTS):
-        raise ValueError(f"more than {MAX_POINTS} points to smooth; aggregate them first")
+    prior = F.coalesce(F.col(weight).cast("double"), F.lit(0.0)) if weight else F.lit(1.0)
+    prepared = cut_lineage(points.select(
+        F.monotonically_increasing_id().alias("row"), F.col(x).cast("double").alias("x"),
+        F.col(y).cast("double").alias("y"), prior.alias("w"),
+    ).where("x is not null and y is not null"))
     spark = points.sparkSession
-    if prepared.limit(1).count() == 0:
+    n, lo, hi = prepared.agg(F.count("*"), F.min("x"), F.max("x")).first()
+    if not n:
         return spark.createDataFrame([], BAND_SCHEMA if band else FIT_SCHEMA)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _smooth_frame(pdf, span, n_grid, band, level)
-
-    # Ship this module's solver by value, so executors need only NumPy and pandas.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    schema = BAND_SCHEMA if band else FIT_SCHEMA
-    out = prepared.groupBy(F.lit(0).alias("_all")).applyInPandas(run, schema)
-    # NaN from NumPy marks an undefined fit; expose it as null.
-    return out.select(
-        *[F.when(~F.isnan(c), F.col(c)).alias(c) if c not in ("point",) else F.col(c)
-          for c in out.columns]
-    ).orderBy("point")
+    q = math.floor(span * n)
+    positions = [(j, lo + j * (hi - lo) / max(n_grid - 1, 1)) for j in range(n_grid)]
+    grid = spark.createDataFrame(positions, "point int, x double")
+    if q < 3:
+        fits = grid.select("*", F.lit(None).cast("double").alias("fit"), F.lit(None).cast("double").alias("norm"))
+    else:
+        found = _shares(prepared, positions, q).groupBy(F.col("position").alias("point")).agg(
+            F.sum(F.col("share") * F.col("y")).alias("fit"), F.sqrt(F.sum(F.col("share") * F.col("share"))).alias("norm"))
+        fits = grid.join(found, "point", "left").withColumn("fit", _number(F.col("fit")))
+    if not band:
+        return fits.select("point", "x", "fit").orderBy("point")
+    sigma, t = (_spread(prepared, q, level) if q >= 3 else None) or (None, None)
+    se = _number(F.lit(sigma).cast("double") * F.col("norm"))
+    margin = F.lit(t).cast("double") * F.col("se")
+    return fits.withColumn("se", se).select(
+        "point", "x", "fit", "se", (F.col("fit") - margin).alias("lower"), (F.col("fit") + margin).alias("upper")).orderBy("point")
