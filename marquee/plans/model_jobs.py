@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from marquee.operators import effects, splits
 from marquee.operators.features import featured_ratings as build_features
 from marquee.operators.features import genre_long
+from marquee.operators.selection import rank_predictors
 from marquee.plans.workspace import Workspace
 from marquee.sources.sinks import read_table
 
@@ -35,6 +36,7 @@ SINGLE_GENRE_KEYS = ["movie_id", "user_id", "genre", "age_years"]
 VALIDATION_SEED, VALIDATION_SHARE = 675, 0.1
 TEST_SEED, TEST_SHARE = 110, 0.2
 CHOSEN_LAMBDA = 4.5
+PREDICTORS = ["genres", "release_year", "rating_year", "movie_id", "user_id", "title", "age_years"]
 TARGET_RMSE = 0.86490
 
 PLAIN_NAMES = {1: "item", 2: "item_user", 3: "item_user_genre", 4: "full"}
@@ -522,6 +524,13 @@ def holdout_tuning_curves(spark: SparkSession, folder: str) -> DataFrame:
     return curves
 
 
+def predictor_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven possible predictors of a rating, ranked by how much each still lowers the test error."""
+    run = ModelRun.open(spark, folder)
+    return run.ws.memo("predictor_selection", lambda: run.ws.store(
+        rank_predictors(run.train, run.test, PREDICTORS, CHOSEN_LAMBDA), "predictor_selection"))
+
+
 # ---- split views -------------------------------------------------------------
 
 def split_by_quantile(spark: SparkSession, folder: str) -> DataFrame:
