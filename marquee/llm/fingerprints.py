@@ -6,7 +6,8 @@ the logarithm of the length.  Digests of edited copies stay alike, so they can
 be compared without the texts.
 
 The three bytes of a triplet stand apart.  Neighbouring letters mostly show a
-text's language, whereas letters at a distance vary with what it says.
+text's language, whereas letters at a distance vary with what it says.  Texts too
+short for that have triplets of neighbours, with empty places before and after.
 """
 
 from __future__ import annotations
@@ -32,6 +33,21 @@ _TABLES = np.stack([np.random.default_rng(i).permutation(256) for i in (5, 6, 7)
 _EXTRA = np.array([0, 1, 2, 3])
 
 
+def _bucket(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    return _TABLES[0][first] ^ _TABLES[1][second] ^ _TABLES[2][third]
+
+
+def _short_counts(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Bucket counts of texts of at most ``GAPS[1]`` bytes, one row per text."""
+    place = np.arange(GAPS[1])
+    padded = np.zeros((len(start), GAPS[1] + 4), dtype=np.uint8)
+    inside = place < length[:, None]
+    padded[:, 2:-2][inside] = data[(start[:, None] + place)[inside]]
+    text, at = np.nonzero(np.arange(GAPS[1] + 2) < np.where(length > 0, length + 2, 0)[:, None])
+    bucket = _bucket(padded[text, at], padded[text, at + 1], padded[text, at + 2])
+    return np.bincount(text * BUCKETS + bucket, minlength=len(start) * BUCKETS).reshape(-1, BUCKETS)
+
+
 def digests(texts: pa.Array) -> np.ndarray:
     """One row per text: 256 quartile digits and the length digit.  A null text is an empty one."""
     rows = []
@@ -39,14 +55,16 @@ def digests(texts: pa.Array) -> np.ndarray:
         n, reach = last - first, GAPS[1]
         counts = np.zeros(n * BUCKETS, dtype=np.int64)
         if len(data) > reach:
-            bucket = _TABLES[0][data[:-reach]] ^ _TABLES[1][data[GAPS[0]:len(data) - reach + GAPS[0]]] ^ _TABLES[2][data[reach:]]
+            bucket = _bucket(data[:-reach], data[GAPS[0]:len(data) - reach + GAPS[0]], data[reach:])
             owner = np.repeat(np.arange(n), np.diff(offsets))
             inside = owner[:-reach] == owner[reach:]
             counts = np.bincount((owner[:-reach] * BUCKETS + bucket)[inside], minlength=n * BUCKETS)
-        counts = counts.reshape(n, BUCKETS)
+        counts, sizes = counts.reshape(n, BUCKETS), np.diff(offsets)
+        short = np.flatnonzero(sizes <= reach)
+        counts[short] = _short_counts(data, offsets[short], sizes[short])
         order = np.sort(counts, axis=1)
         digits = sum((counts > order[:, [BUCKETS * q // 4 - 1]]).astype(np.uint8) for q in (1, 2, 3))
-        length = np.floor(np.log1p(np.diff(offsets)) / np.log(LENGTH_STEP)).astype(np.uint8)
+        length = np.floor(np.log1p(sizes) / np.log(LENGTH_STEP)).astype(np.uint8)
         rows.append(np.column_stack([digits, length]))
     return np.concatenate(rows) if rows else np.zeros((0, BUCKETS + 1), np.uint8)
 

@@ -1,10 +1,11 @@
 """Licence notices in documents, named by their wording.
 
-Around every mention of a licence or copyright, the words nearby are compared with
-templates: short notices, the usual file headers, and licence texts or their
-openings.  Neither line breaks nor the length of a line matter.  Where several
-templates are confirmed, the one that helps most as a zstandard dictionary wins,
-that is, the one that explains most of the text.
+Templates are short notices, the usual file headers, and licence texts or their
+openings.  Around every mention of a licence or copyright, the words nearby are
+compressed with each template as a zstandard dictionary.  The more a template
+shrinks them, the more of them it explains; in this order the templates are
+compared with the exact wording, and the first that agrees names the notice.
+Neither line breaks nor the length of a line matter.
 """
 
 from __future__ import annotations
@@ -69,8 +70,10 @@ class _Template:
         self.never = len(self.words) + 1
         before = ["", *self.words]
         self.price = [self.never if _NAMED.fullmatch(w) or (b, w) == ("cc", "by") else 1 for b, w in zip(before, self.words)]
-        raw = zstandard.ZstdCompressionDict(" ".join(text.split()).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.press = zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)
+        self.reach = len(self.words) + self.most
+        raw = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(level=LEVEL)
+        self.press = zstandard.ZstdCompressor(dict_data=raw)
 
     def align(self, own: list[str], mark: int) -> tuple[int, int, int] | None:
         """Differing words, first and last word of the stretch of ``own`` around ``mark`` that is most like the template."""
@@ -100,6 +103,15 @@ class LicenseScanner:
         self.plain = zstandard.ZstdCompressor(level=LEVEL)
         self.known = [_Template(name, text) for name, texts in sorted(templates.items()) for text in texts]
 
+    def ranked(self, words: list[str], mark: int, start: int) -> list[tuple[int, int, _Template]]:
+        """(bytes saved, first word of the block, template), most saved first, for the block around ``mark`` that each template could fill."""
+        found = []
+        for template in self.known:
+            first = max(start, mark - template.reach)
+            block = " ".join(words[first:mark + template.reach + 1]).encode()
+            found.append((len(self.plain.compress(block)) - len(template.press.compress(block)), first, template))
+        return sorted(found, key=lambda x: -x[0])
+
     def scan(self, text: str) -> list[tuple[int, str | None, int | None, int | None, str]]:
         """(line, licence, bytes saved, differing words, notice) of each notice in the order of the text.
 
@@ -113,23 +125,14 @@ class LicenseScanner:
             mark = max(bisect_right(starts, match.start()) - 1, 0)
             if mark <= done:
                 continue
-            best = None
-            for template in self.known:
-                reach = len(template.words) + template.most
-                first = max(done + 1, mark - reach)
-                near = template.align(words[first:mark + reach + 1], mark - first)
+            for saved, first, template in self.ranked(words, mark, done + 1):
+                near = template.align(words[first:mark + template.reach + 1], mark - first)
                 if near:
-                    different, a, b = near[0], first + near[1], first + near[2]
-                    notice = text[spans[a][0]:spans[b][1]]
-                    data = " ".join(notice.split()).encode()
-                    saved = len(self.plain.compress(data)) - len(template.press.compress(data))
-                    if best is None or (saved, -different) > (best[0], -best[1]):
-                        best = saved, different, a, b, template.name, notice
-            if best:
-                saved, different, a, done, name, notice = best
-                line, last = bisect_right(breaks, spans[a][0]), bisect_right(breaks, spans[done][0])
-                found.append((line, name, saved, different, notice))
-                explained.update(range(line, last + 1))
+                    different, a, done = near[0], first + near[1], first + near[2]
+                    line, last = bisect_right(breaks, spans[a][0]), bisect_right(breaks, spans[done][0])
+                    found.append((line, template.name, saved, different, text[spans[a][0]:spans[done][1]]))
+                    explained.update(range(line, last + 1))
+                    break
             else:
                 open_[bisect_right(breaks, match.start())] = None
         lines = text.split("\n") if open_ else []
@@ -142,10 +145,11 @@ def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None
     """One row per notice: doc_id, line (from 0), license, saved_bytes, different_words, notice.
 
     ``license`` is the name of the template that explains the notice, which begins
-    in ``line`` and may go on in the next ones.  A line that mentions a licence or
+    in ``line`` and may go on in the next ones; ``saved_bytes`` says how much shorter
+    its wording makes the words around the notice when they are compressed.  A line that mentions a licence or
     copyright without such a notice is returned whole, and its ``license``,
-    ``saved_bytes`` and ``different_words`` are null.  Null and empty texts have no notices.  Repeated rows are scanned as
-    often as they come.  Other columns are ignored.
+    ``saved_bytes`` and ``different_words`` are null.  Null and empty texts have no
+    notices.  Repeated rows are scanned as often as they come.  Other columns are ignored.
     """
     chosen = dict(TEMPLATES if templates is None else templates)
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where(F.col("text").rlike(MARKS))
