@@ -236,13 +236,11 @@ def sweep_scores(model: EffectsModel, test: DataFrame, depth: int, rating: str =
 
 
 def best_penalty(curve: DataFrame, partition: list[str] | None = None) -> DataFrame:
-    """Per partition, the penalty with the lowest non-null rmse; ties go to the smaller penalty."""
+    """Per partition, the penalty with the lowest rmse; ties go to the smaller penalty.
+
+    Penalties without an rmse are skipped; a partition that has no other gets nulls.
+    """
     keys = partition or []
-    return (
-        curve.where(F.col("rmse").isNotNull() & ~F.isnan("rmse"))
-        .groupBy(*keys)
-        .agg(F.min_by(F.struct("lam", "rmse", *[c for c in curve.columns
-                                                 if c not in ("lam", "rmse", *keys)]),
-                      F.struct("rmse", "lam")).alias("_best"))
-        .select(*keys, "_best.*")
-    )
+    known = F.col("rmse").isNotNull() & ~F.isnan("rmse")
+    best = F.min_by(F.struct(*[c for c in curve.columns if c not in keys]), F.when(known, F.struct("rmse", "lam")))
+    return curve.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*")

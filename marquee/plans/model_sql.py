@@ -127,8 +127,8 @@ sweep AS (
 LAMBDA_SWEEP = _SWEEP + "\nSELECT CAST(depth AS INTEGER) AS depth, lam, rmse, n_scored FROM sweep"
 
 BEST_LAMBDA = _SWEEP + """
-SELECT CAST(depth AS INTEGER) AS depth, lam, rmse FROM sweep WHERE rmse IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY depth ORDER BY rmse, lam) = 1
+SELECT CAST(depth AS INTEGER) AS depth, CASE WHEN rmse IS NOT NULL THEN lam END AS lam, rmse FROM sweep
+QUALIFY row_number() OVER (PARTITION BY depth ORDER BY rmse NULLS LAST, lam) = 1
 """
 
 # The labeled height sample with validated labels and plausible inch heights.

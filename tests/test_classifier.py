@@ -31,3 +31,13 @@ def test_sweep_and_best_cutoff(spark, small):
     assert run["best_cutoff"] == best["cutoff"] and 61 <= run["best_cutoff"] <= 70
     fixed = classifier_jobs.threshold_classify(spark, small).first()["accuracy"]
     assert run["fixed_accuracy"] == fixed
+
+
+def test_accuracy_on_held_out_rows_is_recomputed(spark, small):
+    found = classifier_jobs.cutoff_holdout_accuracy(spark, small).first()
+    split = classifier_jobs.split_by_class(spark, small)
+    heights = classifier_jobs.load_height_survey(spark, small).select("subject_id", "height")
+    held = split.where("held_out").join(heights, "subject_id").select("label", heights["height"]).collect()
+    right = sum((r["height"] > found["cutoff"]) == (r["label"] == "Male") for r in held)
+    assert found["cutoff"] == classifier_jobs.best_cutoff(spark, small).first()["cutoff"]
+    assert found["n"] == len(held) and found["accuracy"] == right / len(held)

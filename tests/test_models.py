@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import pytest
+
 from marquee.operators import effects
 from marquee.plans import model_jobs
 
@@ -12,6 +16,45 @@ def test_best_penalty_ties_and_nulls(spark):
     curve = spark.createDataFrame([(1.0, None), (2.0, 0.5), (3.0, 0.5)], "lam double, rmse double")
     row = effects.best_penalty(curve).first()
     assert (row["lam"], row["rmse"]) == (2.0, 0.5)
+    depths = spark.createDataFrame([(1, 1.0, None), (2, 1.0, None), (2, 2.0, 0.7)], "depth int, lam double, rmse double")
+    found = effects.best_penalty(depths, ["depth"]).orderBy("depth").collect()
+    assert [tuple(r) for r in found] == [(1, None, None), (2, 2.0, 0.7)]
+
+
+def _plain_rmse(train: list, test: list, keys: list[str], lam: float) -> float:
+    """Fit the effects of ``keys`` one after the other with dictionaries and score ``test``."""
+    mu = sum(r["rating"] for r in train) / len(train)
+    left, guesses = [r["rating"] - mu for r in train], [mu] * len(test)
+    for key in keys:
+        sums: dict = {}
+        for r, x in zip(train, left):
+            total, n = sums.get(r[key], (0.0, 0))
+            sums[r[key]] = total + x, n + 1
+        effect = {level: total / (n + lam) for level, (total, n) in sums.items()}
+        left = [x - effect[r[key]] for r, x in zip(train, left)]
+        guesses = [None if g is None or r[key] not in effect else g + effect[r[key]] for r, g in zip(test, guesses)]
+    errors = [(r["rating"] - g) ** 2 for r, g in zip(test, guesses) if g is not None]
+    return math.sqrt(sum(errors) / len(errors))
+
+
+def test_rmse_of_every_kind_of_model_is_recomputed(spark, small):
+    """One plain, one tuned, one genre-expanded and the final model against a plain fit of the same rows."""
+    run = model_jobs.ModelRun.open(spark, small)
+    train, test = run.train.collect(), run.test.collect()
+    combo, single = model_jobs.COMBO_KEYS, model_jobs.SINGLE_GENRE_KEYS
+    plain = model_jobs.model_item_user(spark, small).first()
+    assert plain["rmse"] == pytest.approx(_plain_rmse(train, test, combo[:2], 0.0), rel=1e-9)
+    tuned = model_jobs.model_reg_full(spark, small).first()
+    assert tuned["rmse"] == pytest.approx(_plain_rmse(train, test, combo, tuned["lam"]), rel=1e-9)
+
+    def expanded(rows: list) -> list[dict]:
+        return [r.asDict() | {"genre": g} for r in rows for g in r["genres"].split("|")]
+
+    genre = model_jobs.exploded_model_genre(spark, small).first()
+    assert genre["rmse"] == pytest.approx(_plain_rmse(expanded(train), expanded(test), single[:3], 0.0), rel=1e-9)
+    final = model_jobs.model_final(spark, small).first()
+    want = _plain_rmse(run.working_featured.collect(), run.validation_featured.collect(), combo, final["lam"])
+    assert final["rmse"] == pytest.approx(want, rel=1e-9)
 
 
 def test_select_from_made_up_leaderboard(spark):
