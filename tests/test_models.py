@@ -162,3 +162,14 @@ def test_weighted_expanded_fit_equals_fit_on_expanded_rows(spark, small):
             "count_if(b0 IS NULL OR f0 IS NULL OR n <> fn) AS off",
         ).first()
         assert worst["off"] == 0 and worst["d"] < 1e-9, key
+
+
+def test_expanded_models_store_no_row_per_genre(spark, small, tmp_path):
+    from marquee.plans.workspace import Workspace
+
+    ws = Workspace(spark, small, str(tmp_path))
+    run = model_jobs.ModelRun(ws, [0.0, 4.5])
+    assert run.final(exploded=True)[0].first()["n_scored"] > run.validation_featured.count()
+    n_rows = ws.clean_ratings.count()
+    for table in (p for p in tmp_path.iterdir() if p.name != "quarantine"):
+        assert spark.read.parquet(*map(str, table.glob("snapshot=*"))).count() <= n_rows, table.name
