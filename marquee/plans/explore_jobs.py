@@ -54,7 +54,7 @@ def rating_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def featured_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned ratings joined to the catalog with release year, rating year and age."""
-    return Workspace.open(spark, folder).featured.select(*FEATURE_COLUMNS)
+    return Workspace.open(spark, folder).stored_featured.select(*FEATURE_COLUMNS)
 
 
 def genre_long_ratings(spark: SparkSession, folder: str) -> DataFrame:
