@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import effects
 from marquee.plans import model_jobs
@@ -85,8 +86,7 @@ def test_leaderboard_laws(spark, small):
 
 def test_sweep_point_equals_separate_fit(spark, small):
     from marquee.plans.model_jobs import COMBO_KEYS, time_split
-    from marquee.plans.workspace import Workspace
-
+    
     train, test = time_split(Workspace(spark, small))
     grid = effects.fit_effects(train, COMBO_KEYS, [0.0, 3.0])
     alone = effects.fit_effects(train, COMBO_KEYS, [3.0])
@@ -132,8 +132,7 @@ def test_extended_fit_equals_fresh_fit(spark, small):
 
 def test_shuffle_joins_give_the_broadcast_results(spark, small):
     from marquee.plans.model_jobs import COMBO_KEYS, time_split
-    from marquee.plans.workspace import Workspace
-
+    
     train, test = time_split(Workspace.open(spark, small))
     lams = [0.0, 2.5]
     wide = effects.fit_effects(train, COMBO_KEYS, lams)
@@ -165,11 +164,23 @@ def test_weighted_expanded_fit_equals_fit_on_expanded_rows(spark, small):
 
 
 def test_expanded_models_store_no_row_per_genre(spark, small, tmp_path):
-    from marquee.plans.workspace import Workspace
-
+    
     ws = Workspace(spark, small, str(tmp_path))
     run = model_jobs.ModelRun(ws, [0.0, 4.5])
     assert run.final(exploded=True)[0].first()["n_scored"] > run.validation_featured.count()
     n_rows = ws.clean_ratings.count()
     for table in (p for p in tmp_path.iterdir() if p.name != "quarantine"):
         assert spark.read.parquet(*map(str, table.glob("snapshot=*"))).count() <= n_rows, table.name
+
+
+def test_sums_of_few_combinations_come_from_a_bounded_number_of_tasks(spark):
+    rows = spark.range(4000).select((F.col("id") % 7).alias("movie_id"), (F.col("id") % 5).alias("age_years"),
+                                    (F.col("id") % 9 / 2 + 0.5).alias("rating")).repartition(400)
+    model = effects.fit_effects(rows, ["movie_id"], [0.0, 2.0])
+    sums = effects.left_sums(model, rows, ["age_years"], few=True)
+    most = max(effects.LEAST_SUMMING_TASKS, effects.SUMMING_WAVES * spark.sparkContext.defaultParallelism)
+    assert f"Coalesce {most}" in sums._jdf.queryExecution().toString()
+    wanted = {r.age_years: r for r in effects.left_sums(model, rows, ["age_years"]).collect()}
+    for r in sums.collect():
+        assert r.n == wanted[r.age_years].n == 800
+        assert abs(r._s1 - wanted[r.age_years]._s1) < 1e-9
