@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import effects
 from marquee.plans import model_jobs
+from marquee.plans.workspace import Workspace
 
 PLAIN = ["item", "item_user", "item_user_genre", "full"]
 
@@ -184,3 +185,21 @@ def test_sums_of_few_combinations_come_from_a_bounded_number_of_tasks(spark):
     for r in sums.collect():
         assert r.n == wanted[r.age_years].n == 800
         assert abs(r._s1 - wanted[r.age_years]._s1) < 1e-9
+
+
+def _noted_fits(monkeypatch) -> list:
+    """The penalties of every fit that is started from now on."""
+    fitted, start = [], effects.start_fit
+
+    def noted(train, lams, *args, **kwargs):
+        fitted.append(list(lams))
+        return start(train, lams, *args, **kwargs)
+
+    monkeypatch.setattr(effects, "start_fit", noted)
+    return fitted
+
+
+def test_time_based_predictions_fit_the_chosen_penalty_alone(spark, small, monkeypatch):
+    fitted = _noted_fits(monkeypatch)
+    model_jobs.time_split_model(Workspace(spark, small))
+    assert fitted == [[model_jobs.CHOSEN_LAMBDA]]
