@@ -203,3 +203,12 @@ def test_time_based_predictions_fit_the_chosen_penalty_alone(spark, small, monke
     fitted = _noted_fits(monkeypatch)
     model_jobs.time_split_model(Workspace(spark, small))
     assert fitted == [[model_jobs.CHOSEN_LAMBDA]]
+
+
+def test_a_plain_model_is_fitted_without_the_grid(spark, small, monkeypatch):
+    fitted = _noted_fits(monkeypatch)
+    run = model_jobs.ModelRun(Workspace(spark, small))
+    alone = run.plain(False, 4, "full").first()
+    assert fitted == [[0.0]]
+    run.curve(False, 4)
+    assert run.plain(False, 4, "full").first()["rmse"] == pytest.approx(alone["rmse"], rel=1e-12)
