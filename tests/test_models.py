@@ -190,6 +190,31 @@ def test_sums_of_few_combinations_come_from_a_bounded_number_of_tasks(spark):
         assert abs(r._s1 - wanted[r.age_years]._s1) < 1e-9
 
 
+def test_first_effects_come_from_a_bounded_number_of_tasks(spark, monkeypatch):
+    rows = spark.range(4000).select((F.col("id") % 7).alias("movie_id"), (F.col("id") % 9 / 2 + 0.5).alias("rating")).repartition(400)
+    plans, cut = [], effects.cut_lineage
+    monkeypatch.setattr(effects, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().toString()) or cut(df))
+    model = effects.fit_effects(rows, ["movie_id"], [0.0])
+    assert len(plans) == 1 and "Coalesce" in plans[0]
+    assert sum(r["n"] for r in model.tables[0].collect()) == 4000
+
+
+def test_user_sums_are_not_shuffled_with_a_column_per_penalty(spark):
+    rows = spark.range(4000).select((F.col("id") % 70).alias("movie_id"), (F.col("id") % 110).alias("user_id"),
+                                    (F.col("id") % 9 / 2 + 0.5).alias("rating"))
+    large = effects.fit_effects(rows, ["movie_id"], [0.0, 2.0], max_broadcast_rows=0)
+    sums = effects.left_sums(large, rows, ["user_id"])
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    by_user = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert len(by_user) == 1 and "REPARTITION_BY_COL" in by_user[0]
+    small = effects.fit_effects(rows, ["movie_id"], [0.0, 2.0])
+    wanted = {r.user_id: r for r in effects.left_sums(small, rows, ["user_id"]).collect()}
+    found = sums.collect()
+    assert len(found) == len(wanted) == 110
+    for r in found:
+        assert r.n == wanted[r.user_id].n and abs(r._s1 - wanted[r.user_id]._s1) < 1e-9
+
+
 def _noted_fits(monkeypatch) -> list:
     """The penalties of every fit that is started from now on."""
     fitted, start = [], effects.start_fit

@@ -44,6 +44,19 @@ def test_bucket_resolution_does_not_change_the_rows(spark, small):
     assert pick(coarse) == pick(fine)
 
 
+def test_buckets_are_far_fewer_than_the_rows():
+    # Each task sends a count per bucket, so fine buckets would send nearly as many counts as rows.
+    for n_rows in (10**7, 10**8, 10**9):
+        assert 30_000 <= n_rows / 2 ** splits.bucket_bits(n_rows) <= 70_000
+
+
+def test_unseen_levels_are_found_in_a_bounded_number_of_tasks(spark):
+    rows = spark.range(3000).select((F.col("id") % 50).alias("movie_id"), (F.col("id") % 50 == 7).alias("held_out")).repartition(400)
+    found = splits._unseen(rows, "movie_id")
+    assert "Coalesce" in found._jdf.queryExecution().toString()
+    assert [r["movie_id"] for r in found.collect()] == [7]
+
+
 def test_split_sizes_on_made_up_strata(spark):
     # Made-up classes of 5 and 1 rows: 3 and 1 held out at p = 0.5.
     df = spark.createDataFrame(
